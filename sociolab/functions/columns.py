@@ -40,7 +40,7 @@ def game_of_strict(log_file="log_file") -> Column:
 
 def file_date(session="session") -> Column:
     """Date embedded in a session name such as ``e1_2017-07-04_000000``."""
-    return F.try_to_date(F.regexp_extract(col(session), r"_([0-9]{4}-[0-9]{2}-[0-9]{2})_", 1), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.regexp_extract(col(session), r"_([0-9]{4}-[0-9]{2}-[0-9]{2})_", 1), "yyyy-MM-dd")
 
 
 def parse_ts(c, fmt: str = LOG_TIME_FORMAT) -> Column:

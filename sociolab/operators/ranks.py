@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sociolab.session import ensure_checkpoint_dir
+
 _ROW_BITS = 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
 
@@ -21,9 +23,12 @@ def positions(df: DataFrame, order: list, out: str = "position") -> DataFrame:
 
     ``order`` must be a total order (add a unique tie-breaker column).
     """
+    ensure_checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     ordered = ordered.withColumn("_part", F.shiftright("_mid", _ROW_BITS)).withColumn(
         "_row", F.col("_mid").bitwiseAND(F.lit(_ROW_MASK)))
+    # pin the sorted layout once, so counting and numbering see the same partitions
+    ordered = ordered.checkpoint()
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
