@@ -77,3 +77,24 @@ def short_id(number, seed: int) -> Column:
     n = F.col(number) if isinstance(number, str) else number
     mixed = F.pmod(n.cast("decimal(38,0)") * F.lit(a) + F.lit(b), F.lit(_BASE36_SPACE)).cast("long")
     return F.lpad(F.upper(F.conv(mixed.cast("string"), 10, 36)), 6, "0")
+
+
+def cumulative_sums(df: DataFrame, groups: list[str], order: str, cols: list[str], prefix: str = "before_") -> DataFrame:
+    """Sums of ``cols`` over the rows of the same group that come strictly earlier in ``order``.
+
+    ``order`` must be unique within a group.  A range-partitioned sort splits
+    even a single huge group over many tasks; partition totals (one row per
+    partition and group) are prefix-summed by a small window and broadcast
+    back.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ordered = df.orderBy(*[F.col(g) for g in groups], F.col(order)).withColumn("_part", F.spark_partition_id()).checkpoint()
+    totals = ordered.groupBy("_part", *groups).agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    w = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", *groups, *[F.sum(f"_t_{c}").over(w).alias(f"_o_{c}") for c in cols])
+    inside = Window.partitionBy("_part", *groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    # one row per sort partition and group: small by construction
+    out = ordered.join(F.broadcast(offsets), ["_part", *groups])
+    for c in cols:
+        out = out.withColumn(prefix + c, F.coalesce(F.sum(c).over(inside), F.lit(0)) + F.coalesce(F.col(f"_o_{c}"), F.lit(0)))
+    return out.drop("_part", *[f"_o_{c}" for c in cols])
