@@ -28,9 +28,17 @@ from sociolab.sources.tables import read_table
 TRAIN_BEFORE = "2017-08-01"
 TWO_WAY = [["session"], ["pid"], ["session", "pid"]]
 TWO_WAY_SIGNS = [1, 1, -1]
-ROUND_TERMS = {"intercept": F.lit(1.0), "round": F.col("round")}
-FLUID_TERMS = {"intercept": F.lit(1.0), "fluid_dummy": F.col("fluid_dummy"), "round": F.col("round"),
-               "fluid_dummy:round": F.col("fluid_dummy") * F.col("round")}
+
+
+def round_terms() -> dict:
+    """Terms of ``action ~ 1 + round``."""
+    return {"intercept": F.lit(1.0), "round": F.col("round")}
+
+
+def fluid_terms() -> dict:
+    """Terms of ``action ~ 1 + fluid_dummy * round``."""
+    return {"intercept": F.lit(1.0), "fluid_dummy": F.col("fluid_dummy"), "round": F.col("round"),
+            "fluid_dummy:round": F.col("fluid_dummy") * F.col("round")}
 
 
 # ---------------------------------------------------------------------------
@@ -42,7 +50,7 @@ def logit_fit(log: DataFrame) -> DataFrame:
     dec = ng.kept_decisions(log)
     both = dec.select("condition", "action", "round").unionByName(
         dec.select(F.lit("All").alias("condition"), "action", "round"))
-    fits = fit_logit(both, "action", ROUND_TERMS, ["condition"])
+    fits = fit_logit(both, "action", round_terms(), ["condition"])
     rows = []
     for (cond,), fit in fits.items():
         for term, est, se, z, p in coef_rows(fit, fit.cov):
@@ -72,7 +80,7 @@ def clustered_logit(df: DataFrame, y: str, terms: dict, groups=(), cluster_sets=
 def cluster_robust_logit(log: DataFrame) -> DataFrame:
     """Fluid-by-round logit with errors clustered two ways, by session and by player."""
     dec = ng.kept_decisions(log)
-    fits = clustered_logit(dec, "action", FLUID_TERMS)
+    fits = clustered_logit(dec, "action", fluid_terms())
     fit, cov = fits[()]
     counts = dec.agg(F.count_distinct("session").alias("s"), F.count_distinct("pid").alias("p")).first()
     rows = [(t, e, s, z, p, fit.n, counts.s, counts.p) for t, e, s, z, p in coef_rows(fit, cov)]
@@ -231,7 +239,7 @@ def prediction_rows(log: DataFrame) -> DataFrame:
 
 
 def train_model(rows: DataFrame):
-    fit = fit_logit(rows.filter(F.col("split") == "train"), "action", ROUND_TERMS)[()]
+    fit = fit_logit(rows.filter(F.col("split") == "train"), "action", round_terms())[()]
     return fit
 
 
@@ -323,7 +331,7 @@ def link_scores(panel: DataFrame, conditions: DataFrame, coefficients: dict, sca
 def cross_score(log: DataFrame) -> DataFrame:
     """AUC of the round model fitted on each period's sessions, scored on each period and on both."""
     rows = prediction_rows(log).cache()
-    fits = fit_logit(rows, "action", ROUND_TERMS, ["split"])
+    fits = fit_logit(rows, "action", round_terms(), ["split"])
     out = None
     for (model,), fit in fits.items():
         if fit.status != "ok":
