@@ -113,7 +113,7 @@ def group_history(log: DataFrame) -> DataFrame:
     return ev.select(
         "session", F.col("id").alias("event_id"), "pid", "group",
         (F.col("_r") + F.when(is_change, 1).otherwise(0)).cast("int").alias("from_round"),
-        F.when(is_change, (F.lower(F.col("changedGroup")) == "true").cast("int")).alias("changed"))
+        F.when(is_change, F.coalesce(F.lower(F.col("changedGroup")) == "true", F.lit(False)).cast("int")).alias("changed"))
 
 
 def epochs(rounds: DataFrame, changes: DataFrame) -> DataFrame:

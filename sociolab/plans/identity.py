@@ -42,7 +42,7 @@ def survey_router_stitch(survey: DataFrame, crosswalk: DataFrame) -> DataFrame:
     resp = survey.distinct().select("response_id", F.col("external_data_reference").alias("panel_id"), "finished", "status")
     links = crosswalk.select("panel_id", "router_url").distinct()
     out = resp.join(links, "panel_id")
-    return out.select("response_id", "panel_id", "router_url", platform_id("router_url").alias("platform_id"),
+    return out.select("response_id", "panel_id", "router_url", F.substring_index("router_url", "/", -1).alias("platform_id"),
                       "finished", "status")
 
 
