@@ -216,3 +216,35 @@ def run_eigenvector_centrality(spark, data_dir):
     log = read_log(spark, data_dir)
     edges = final_edges(log)
     return eigenvector_centrality(edges, vertices(log, edges))
+
+
+def identity_fusion_table(log: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Post-game identity-fusion scales with score, final group, propensity and network position.
+
+    One row per game-2 session and player with a DIFI answer and a final
+    score (inner joins), carrying the player's final-round group and the
+    session's final cooperation rate, their group-game cooperation
+    propensity, degree and eigenvector centrality, and the session's network
+    summary.
+    """
+    from sociolab.plans.describe import player_propensity
+    from sociolab.plans.group_game import final_round_state
+    from sociolab.plans.models import difi_scores
+
+    edges = final_edges(log).cache()
+    verts = vertices(log, edges)
+    deg = degrees(edges, verts)
+    cent = eigenvector_centrality(edges, verts)
+    prop = player_propensity(log, crosswalk, game=2).select("pid", "empanel_id", F.col("propensity").alias("propensity"))
+    out = (difi_scores(log).join(final_round_state(log), ["session", "pid"])
+           .join(prop, "pid").join(deg, ["session", "pid"]).join(cent, ["session", "pid"])
+           .join(network_summary(log), "session"))
+    return out.select("session", "pid", "empanel_id", "distanceScale", "overlapScale", "score", "final_group",
+                      "final_coop", "propensity", "degree", "centrality", "n", "m", "density", "reciprocity",
+                      "transitivity", "diameter", "assortativity")
+
+
+def run_identity_fusion_table(spark, data_dir):
+    from sociolab.sources.tables import read_table
+
+    return identity_fusion_table(read_log(spark, data_dir), read_table(spark, data_dir, "crosswalk"))
