@@ -75,13 +75,18 @@ def decision_panel(log: DataFrame) -> DataFrame:
                .select("session", "event_id", "round", "pid", "action", "group_size", "previous_decision"))
 
 
-def network_conditions(log: DataFrame) -> DataFrame:
+def network_conditions(log: DataFrame, of_sessions: DataFrame | None = None) -> DataFrame:
     """Network condition of every game-1 session from its start parameter ``k``.
 
     ``k`` is the value of the earliest ``initParameters`` event with key ``k``.
     A session name containing ``random`` (any case) is Random whatever ``k``.
+    ``of_sessions`` limits the result to the given sessions and spares the
+    scan that lists every session of the log.
     """
-    all_sessions = sessions(log).filter(F.col("game") == GAME).select("session")
+    if of_sessions is None:
+        all_sessions = sessions(log).filter(F.col("game") == GAME).select("session")
+    else:
+        all_sessions = of_sessions.select("session")
     ks = (game_rows(log, GAME, ["initParameters"]).filter(F.col("data_name") == "k")
           .groupBy("session").agg(F.min_by("data_value", "id").alias("_k")))
     k = F.col("k")
@@ -133,7 +138,8 @@ def kept_sessions(log: DataFrame) -> DataFrame:
     dec = decisions(log)
     stats = dec.groupBy("session").agg(
         F.count_if(F.col("round") == 1).alias("_r1"), F.count_distinct("round").alias("_nr"))
-    return (network_conditions(log).join(stats, "session")
+    # a kept session has decisions, so the sessions with decision statistics are the candidates
+    return (network_conditions(log, stats).join(stats, "session")
             .filter((F.col("condition") != "Other") & (F.col("_r1") >= MIN_ROUND1_ROWS) & (F.col("_nr") >= MIN_ROUNDS))
             .select("session", "condition", "fluid_dummy"))
 
