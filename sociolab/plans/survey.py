@@ -94,9 +94,18 @@ def write_scored_survey(survey: DataFrame, dictionary: DataFrame, path: str) ->
     out.write.mode("overwrite").parquet(path)
 
 
-def valid_responses(survey: DataFrame, window_start=None, window_end=None) -> DataFrame:
-    """Completed, non-preview responses whose end date lies in an inclusive date window."""
+def valid_responses(survey: DataFrame, window_start=None, window_end=None, id_edits: DataFrame | None = None) -> DataFrame:
+    """Completed, non-preview responses whose end date lies in an inclusive date window.
+
+    ``id_edits`` (``recipient_email``, ``panel_id``) overrides the panel id of
+    responses by e-mail; with edits, responses left without an id are dropped.
+    """
     s = survey.distinct().filter((F.col("finished") == 1) & (F.col("status") == 0))
+    if id_edits is not None:
+        edits = id_edits.groupBy("recipient_email").agg(F.max("panel_id").alias("_edit"))
+        s = (s.join(edits, "recipient_email", "left")
+             .withColumn("external_data_reference", F.coalesce("_edit", "external_data_reference"))
+             .filter(F.col("external_data_reference").isNotNull()).drop("_edit"))
     s = s.withColumn("end_ts", parse_ts("end_date", SURVEY_TIME_FORMAT))
     day = F.to_date("end_ts")
     if window_start is not None:

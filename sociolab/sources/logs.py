@@ -52,3 +52,28 @@ def typed_log(log: DataFrame) -> DataFrame:
         "event", "ts", "data_name", "data_value")
     bad = parsed.filter(F.col("ts").isNull()).select(*LOG_COLUMNS)
     return good, bad
+
+
+def read_event_logs(spark: SparkSession, folder: str, pattern: str = "e*[0-9].csv", recursive: bool = True) -> DataFrame:
+    """Game-server CSV exports in ``folder`` (one file per session) as one long log table.
+
+    Headers are normalised to snake case (``data name`` becomes
+    ``data_name``) and each row carries its file's path as ``log_file``,
+    relative to ``folder``, so sessions and games derive from it as for the
+    Parquet log.  Only files matching ``pattern`` are read.
+    """
+    raw = (spark.read.option("header", True).option("escape", '"').option("pathGlobFilter", pattern)
+           .option("recursiveFileLookup", recursive).csv(folder))
+    renamed = raw.select(*[F.col(f"`{c}`").alias(c.strip().lower().replace(" ", "_").replace(".", "_")) for c in raw.columns],
+                         F.col("_metadata.file_path").alias("_path"))
+    base = folder.rstrip("/") + "/"
+    rel = F.regexp_replace(F.col("_path"), r"^.*?" + base.replace(".", r"\.").lstrip("/"), "")
+    out = renamed.withColumn("log_file", rel).withColumn("id", F.col("id").try_cast("long"))
+    return out.select(*LOG_COLUMNS)
+
+
+def arm_of(path="log_file") -> F.Column:
+    """Incentive arm named in a path (``control`` or ``treatment``); other paths fail the job."""
+    p = F.col(path) if isinstance(path, str) else path
+    arm = F.when(p.contains("treatment"), "treatment").when(p.contains("control"), "control")
+    return F.when(arm.isNotNull(), arm).otherwise(F.raise_error(F.concat(F.lit("no arm in path: "), F.coalesce(p, F.lit("NULL")))))

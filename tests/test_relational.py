@@ -57,3 +57,24 @@ def test_spss_seconds(spark):
 def test_row_mean(spark, skip, want):
     df = spark.createDataFrame([(1, 2, None)], "a int, b int, c int")
     assert df.select(r.row_mean(["a", "b", "c"], skip).alias("m")).first().m == want
+
+
+def test_read_event_logs_from_csv(spark, tmp_path):
+    from sociolab.plans import network_game
+    from sociolab.sources.logs import read_event_logs
+
+    folder = tmp_path / "logs" / "Experiment1"
+    folder.mkdir(parents=True)
+    # a made-up two-event export in the game server's CSV layout
+    (folder / "e1_2017-07-01_1.csv").write_text(
+        "id,event,datetime,data name,data value\n"
+        "1,initParameters,\"2017-07-01 10:00:00,000\",k,0.3\n"
+        "2,cooperationEvent,\"2017-07-01 10:00:01,000\",pid,7\n"
+        "2,cooperationEvent,\"2017-07-01 10:00:01,000\",round,1\n"
+        "2,cooperationEvent,\"2017-07-01 10:00:01,000\",action,cooperate\n")
+    (folder / "notes.csv").write_text("id,event\n1,x\n")
+    log = read_event_logs(spark, str(tmp_path / "logs"))
+    assert log.count() == 4
+    assert {r.log_file for r in log.collect()} == {"Experiment1/e1_2017-07-01_1.csv"}
+    cond = network_game.network_conditions(log).first()
+    assert (cond.session, cond.condition) == ("e1_2017-07-01_1", "Fluid")
