@@ -157,7 +157,60 @@ def network_summary(log: DataFrame) -> DataFrame:
                       trans.alias("transitivity"), diameter.alias("diameter"), "assortativity")
 
 
+# Sessions up to this many vertices are solved exactly in one task each.
+SMALL_GRAPH = 2000
+
+
+def _small_graph_centrality(pdf):
+    """Limit of the (A + I) power iteration for one session's graph, by eigendecomposition.
+
+    The iteration from all ones converges to the projection of the ones
+    vector on the eigenspace of the largest eigenvalue, rescaled to a
+    maximum of 1; a graph without edges keeps all ones.
+    """
+    import numpy as np
+    import pandas as pd
+
+    verts = pdf[pdf["kind"] == "v"]["a"].tolist()
+    index = {p: i for i, p in enumerate(verts)}
+    n = len(verts)
+    adj = np.zeros((n, n))
+    e = pdf[pdf["kind"] == "e"]
+    for a, b in zip(e["a"], e["b"]):
+        adj[index[a], index[b]] = adj[index[b], index[a]] = 1.0
+    vals, vecs = np.linalg.eigh(adj)
+    top = vals.max() if n else 0.0
+    basis = vecs[:, vals >= top - 1e-9 * max(1.0, abs(top))]
+    x = basis @ (basis.T @ np.ones(n))
+    x = np.abs(x) / np.abs(x).max() if n and np.abs(x).max() > 0 else np.ones(n)
+    x[np.abs(x) < 1e-12] = 0.0
+    return pd.DataFrame({"session": [pdf["session"].iloc[0]] * n, "pid": verts, "centrality": x})
+
+
 def eigenvector_centrality(edges: DataFrame, verts: DataFrame, scope: str = "session",
+                           small_graph: int = SMALL_GRAPH, **iteration) -> DataFrame:
+    """Leading eigenvector of each session's adjacency, scaled to a maximum of 1.
+
+    Sessions with at most ``small_graph`` vertices are solved exactly in one
+    task each (their edge list is bounded by the vertex count); larger
+    sessions, or ``scope='global'``, use distributed power iteration.
+    """
+    if scope == "global":
+        return power_centrality(edges, verts, scope, **iteration)
+    sizes = verts.groupBy("session").agg(F.count(F.lit(1)).alias("_n"))
+    small = sizes.filter(F.col("_n") <= small_graph).select("session")
+    large = sizes.filter(F.col("_n") > small_graph).select("session")
+    parts = (verts.join(small, "session", "left_semi").select("session", F.lit("v").alias("kind"), F.col("pid").alias("a"),
+                                                              F.lit(None).cast("string").alias("b"))
+             .unionByName(edges.join(small, "session", "left_semi").select("session", F.lit("e").alias("kind"), "a", "b")))
+    exact = parts.groupBy("session").applyInPandas(_small_graph_centrality, "session string, pid string, centrality double")
+    if not large.head(1):
+        return exact
+    big = power_centrality(edges.join(large, "session", "left_semi"), verts.join(large, "session", "left_semi"), **iteration)
+    return exact.unionByName(big)
+
+
+def power_centrality(edges: DataFrame, verts: DataFrame, scope: str = "session",
                            tol: float = 1e-9, steps_per_block: int = 24, max_blocks: int = 100) -> DataFrame:
     """Leading eigenvector of each session's adjacency, scaled to a maximum of 1.
 

@@ -108,3 +108,14 @@ def test_triangle_with_pendant(spark):
     assert row.density == pytest.approx(2 / 3)
     assert row.transitivity == pytest.approx(0.6)
     assert row.diameter == 2
+
+
+def test_power_iteration_matches_exact_solution(spark, sf0001):
+    log = read_log(spark, sf0001)
+    edges = nw.final_edges(log)
+    verts = nw.vertices(log, edges)
+    exact = {(r.session, r.pid): r.centrality for r in nw.eigenvector_centrality(edges, verts).collect()}
+    iterated = {(r.session, r.pid): r.centrality for r in nw.eigenvector_centrality(edges, verts, small_graph=0).collect()}
+    assert exact.keys() == iterated.keys() and exact
+    for key, value in exact.items():
+        assert iterated[key] == pytest.approx(value, abs=1e-6)
