@@ -211,7 +211,7 @@ def eigenvector_centrality(edges: DataFrame, verts: DataFrame, scope: str = "ses
 
 
 def power_centrality(edges: DataFrame, verts: DataFrame, scope: str = "session",
-                           tol: float = 1e-9, steps_per_block: int = 24, max_blocks: int = 100) -> DataFrame:
+                           tol: float = 1e-9, steps_per_block: int = 8, max_blocks: int = 300) -> DataFrame:
     """Leading eigenvector of each session's adjacency, scaled to a maximum of 1.
 
     Power iteration on ``A + I`` from all ones.  ``scope='global'`` treats all
