@@ -3,6 +3,7 @@
 import pytest
 
 from sociolab.plans import describe, funnel, group_game, identity, ledger, log_audit, recruit, survey
+from sociolab.plans import describe_sql as d
 from sociolab.plans import funnel_sql as f
 from sociolab.plans import group_game_sql as g
 from tests.oracle import assert_same, duck
@@ -39,6 +40,11 @@ CASES = {
     "log_ingest": (log_audit.run_log_ingest, f.LOG_INGEST_SQL),
     "late_row_audit": (log_audit.run_late_row_audit, f.LATE_ROW_AUDIT_SQL),
     "player_propensity": (describe.run_player_propensity, f.PLAYER_PROPENSITY_SQL),
+    "quiz_score": (funnel.run_quiz_score, d.QUIZ_SCORE_SQL),
+    "contingency_table": (group_game.run_contingency_table, d.CONTINGENCY_TABLE_SQL),
+    "numeric_summary": (describe.run_numeric_summary, d.NUMERIC_SUMMARY_SQL),
+    "histogram_bins": (describe.run_histogram_bins, d.HISTOGRAM_BINS_SQL),
+    "box_stats": (describe.run_box_stats, d.BOX_STATS_SQL),
 }
 
 
