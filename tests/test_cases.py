@@ -178,3 +178,20 @@ def test_mixed_logit_recovers_parameters(spark):
     assert fit["theta"][0] == pytest.approx(-0.3, abs=0.2)
     assert fit["theta"][1] == pytest.approx(0.9, abs=0.2)
     assert math.exp(fit["theta"][2]) == pytest.approx(0.8, abs=0.2)
+
+
+def test_kde_matches_direct_sum(spark):
+    from sociolab.plans import describe
+
+    vals = [0.1, 0.2, 0.2, 0.35, 0.5, 0.9, 0.95]
+    df = spark.createDataFrame([(v,) for v in vals], "p double")
+    got = sorted((r.idx, r.x, r.density) for r in describe.kde_density(df, "p").collect())
+    x = np.array(vals)
+    sd = x.std(ddof=1)
+    q1, q3 = np.quantile(x, [0.25, 0.75])
+    h = 0.9 * min(sd, (q3 - q1) / 1.34) * len(x) ** -0.2
+    grid = np.linspace(x.min() - 3 * h, x.max() + 3 * h, 512)
+    want = np.exp(-0.5 * ((grid[:, None] - x[None, :]) / h) ** 2).sum(axis=1) / (len(x) * h * math.sqrt(2 * math.pi))
+    assert len(got) == 512
+    for (idx, gx, dens), wx, wd in zip(got, grid, want):
+        assert gx == pytest.approx(wx, abs=1e-9) and dens == pytest.approx(wd, rel=1e-9, abs=1e-12)
