@@ -45,6 +45,8 @@ CASES = {
     "numeric_summary": (describe.run_numeric_summary, d.NUMERIC_SUMMARY_SQL),
     "histogram_bins": (describe.run_histogram_bins, d.HISTOGRAM_BINS_SQL),
     "box_stats": (describe.run_box_stats, d.BOX_STATS_SQL),
+    "participation_report": (recruit.run_participation_report, d.PARTICIPATION_REPORT_SQL),
+    "experiment_funnel": (funnel.run_experiment_funnel, d.EXPERIMENT_FUNNEL_SQL),
 }
 
 
