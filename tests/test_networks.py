@@ -10,7 +10,8 @@ from tests.helpers import event_rows, log_frame
 from tests.oracle import assert_same, duck
 
 
-@pytest.mark.parametrize("job,sql", [(nw.run_final_edges, q.FINAL_EDGES_SQL), (nw.run_network_degree, q.NETWORK_DEGREE_SQL)])
+@pytest.mark.parametrize("job,sql", [(nw.run_final_edges, q.FINAL_EDGES_SQL), (nw.run_network_degree, q.NETWORK_DEGREE_SQL),
+                                     (nw.run_network_summary, q.NETWORK_SUMMARY_SQL)])
 def test_matches_reference_sql(spark, sf001, job, sql):
     assert assert_same(job(spark, sf001), duck(sf001), sql) > 0
 
