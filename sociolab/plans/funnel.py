@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sociolab.functions.columns import device_family, is_bot, parse_ts, platform_id, to_number, whole_number
 from sociolab.operators.events import pivot_events
+from sociolab.operators.memo import per_log
 from sociolab.plans.group_game import integral
 from sociolab.sources.logs import game_rows, read_log
 from sociolab.sources.tables import read_table
@@ -27,6 +28,7 @@ SURVEY_ITEMS = ([f"q6_{i}" for i in range(1, 11)] + [f"q7_{i}" for i in range(1,
                 + [f"q8_{i}" for i in range(1, 15)] + [f"q9_{i}" for i in range(1, 17)])
 
 
+@per_log
 def start_cutoffs(log: DataFrame) -> DataFrame:
     """Per session, the parsed stamp of its earliest start-marker event."""
     rows = game_rows(log, [1, 2, 3], list(set(START_MARKERS.values())))
@@ -38,6 +40,7 @@ def start_cutoffs(log: DataFrame) -> DataFrame:
             .select("session", parse_ts("_dt").alias("cutoff")))
 
 
+@per_log
 def logins(log: DataFrame) -> DataFrame:
     """Distinct login events with client id, address, agent and parsed stamp."""
     rows = game_rows(log, [1, 2, 3], ["clientLogIn"])
@@ -46,6 +49,7 @@ def logins(log: DataFrame) -> DataFrame:
                      F.col("ipAddress").alias("ip_address"), F.col("userAgent").alias("user_agent"))
 
 
+@per_log
 def last_login(log: DataFrame) -> DataFrame:
     """Each player's latest login at or before the session's start marker."""
     lg = logins(log).filter(F.col("pid").isNotNull() & F.col("ts").isNotNull())
@@ -64,6 +68,7 @@ def device_family_counts(log: DataFrame) -> DataFrame:
                                              (F.col("logins") / F.col("_all")).alias("share"))
 
 
+@per_log
 def passed_training(log: DataFrame) -> DataFrame:
     """Players who completed each game's training step."""
     g1 = pivot_events(game_rows(log, 1, ["cooperationEvent"]).filter(F.col("data_name").isin("pid", "round")), ["pid", "round"])
@@ -78,6 +83,7 @@ def passed_training(log: DataFrame) -> DataFrame:
             .unionByName(g3.withColumn("game", F.lit(3))))
 
 
+@per_log
 def quiz_events(log: DataFrame) -> DataFrame:
     """Distinct game-2 quiz events (``q`` followed by digits) with a pid."""
     rows = game_rows(log, 2).filter(F.col("event").rlike(r"^q[0-9]+$"))
@@ -108,6 +114,7 @@ def rounds_played(log: DataFrame) -> DataFrame:
     return g1.unionByName(g2).select("session", "pid", F.col("round").cast("int"), F.col("game").cast("int"), "played")
 
 
+@per_log
 def decision_offsets(log: DataFrame) -> DataFrame:
     """Whole seconds from each round's first decision to every decision, bots included."""
     g1 = pivot_events(game_rows(log, 1, ["cooperationEvent"]).filter(F.col("data_name").isin("pid", "round")),
@@ -153,6 +160,7 @@ def approx_daily_players(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     return out.select("day", "logins", F.least("_players", "logins").alias("players_approx"))
 
 
+@per_log
 def final_scores(log: DataFrame) -> DataFrame:
     """End-of-game score per session and player in games 1 and 2 (latest event wins)."""
     g1 = game_rows(log, 1, ["FinalScore"]).select("session", "id", F.col("data_name").alias("pid"),

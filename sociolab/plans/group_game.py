@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sociolab.functions.columns import to_number
 from sociolab.operators.events import pivot_events
+from sociolab.operators.memo import per_log
 from sociolab.plans.identity import empanel_lookup
 from sociolab.sources.logs import game_rows, read_log
 from sociolab.sources.tables import read_table
@@ -59,17 +60,20 @@ def cooperation_decisions(log: DataFrame, require_outcome: bool = True) -> DataF
     return ev
 
 
+@per_log
 def deciding_players(log: DataFrame) -> DataFrame:
     return cooperation_decisions(log, require_outcome=False).filter(F.col("pid").isNotNull()).select(
         "session", "pid").distinct()
 
 
+@per_log
 def kept_sessions(log: DataFrame) -> DataFrame:
     """Game-2 sessions with at least 8 distinct deciding players."""
     players = deciding_players(log).groupBy("session").agg(F.count(F.lit(1)).alias("_players"))
     return players.filter(F.col("_players") >= MIN_PLAYERS).select("session")
 
 
+@per_log
 def group_conditions(log: DataFrame) -> DataFrame:
     """Condition of every game-2 session from its earliest group parameters."""
     from sociolab.plans.network_game import sessions
@@ -93,6 +97,7 @@ def group_conditions(log: DataFrame) -> DataFrame:
         F.coalesce(F.col("m") == 4, F.lit(False)).cast("int").alias("identities"))
 
 
+@per_log
 def change_rounds(log: DataFrame) -> DataFrame:
     """Rounds in which switching was allowed: the k-th roll (by id) below 0.25 opens round k."""
     rows = game_rows(log, GAME, ["GroupChangeRoll"]).filter(F.col("data_name") == "value")
@@ -102,6 +107,7 @@ def change_rounds(log: DataFrame) -> DataFrame:
     return rolls.filter(to_number("value") < CHANGE_THRESHOLD).select("session", F.col("change_round").cast("int"))
 
 
+@per_log
 def group_history(log: DataFrame) -> DataFrame:
     """Group assignments of deciding players and the round each takes effect."""
     rows = game_rows(log, GAME, ["ChooseGroup", "ChangeGroup"])

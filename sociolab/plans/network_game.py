@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from sociolab.functions.columns import game_of, is_bot, session_of, to_number, whole_number
 from sociolab.operators.events import pivot_events
+from sociolab.operators.memo import per_log
 from sociolab.plans.identity import empanel_lookup
 from sociolab.sources.logs import game_rows, read_log
 from sociolab.sources.tables import read_table
@@ -35,6 +36,7 @@ MIN_ROUND1_ROWS = 8
 MIN_ROUNDS = 2
 
 
+@per_log
 def sessions(log: DataFrame) -> DataFrame:
     """Every session in the log with its game; one row per session."""
     files = log.select("log_file").distinct()
@@ -45,6 +47,7 @@ def sessions(log: DataFrame) -> DataFrame:
 # Decisions and conditions
 # ---------------------------------------------------------------------------
 
+@per_log
 def decisions(log: DataFrame) -> DataFrame:
     """Distinct game-1 cooperation decisions of human players in whole-number rounds.
 
@@ -58,6 +61,7 @@ def decisions(log: DataFrame) -> DataFrame:
                      (F.col("action") == "cooperate").cast("int").alias("action"))
 
 
+@per_log
 def decision_panel(log: DataFrame) -> DataFrame:
     """Decisions with the round's group size and the player's previous-round decision.
 
@@ -75,6 +79,7 @@ def decision_panel(log: DataFrame) -> DataFrame:
                .select("session", "event_id", "round", "pid", "action", "group_size", "previous_decision"))
 
 
+@per_log
 def network_conditions(log: DataFrame, of_sessions: DataFrame | None = None) -> DataFrame:
     """Network condition of every game-1 session from its start parameter ``k``.
 
@@ -133,6 +138,7 @@ def session_screen(log: DataFrame) -> DataFrame:
         F.col("distinct_rounds").cast("long"), F.col("players").cast("long"), F.col("keep").cast("int"))
 
 
+@per_log
 def kept_sessions(log: DataFrame) -> DataFrame:
     """Game-1 sessions passing the screen, with condition and fluid dummy."""
     dec = decisions(log)
@@ -184,6 +190,7 @@ def study_counts(log: DataFrame) -> DataFrame:
 # Ties: initial network, offers and their resolution
 # ---------------------------------------------------------------------------
 
+@per_log
 def initial_edges(log: DataFrame) -> DataFrame:
     """Distinct unordered starting ties ``(session, a, b)`` with ``a < b``."""
     rows = game_rows(log, GAME, ["Connected"]).filter(F.col("data_name").isin("playerId1", "playerId2"))
@@ -200,12 +207,14 @@ def both_ends(edges: DataFrame, a: str = "a", b: str = "b", keep=()) -> DataFram
         F.struct(F.col(b).alias("pid"), F.col(a).alias("partner")))).alias("_e")).select(*keep, "_e.pid", "_e.partner")
 
 
+@per_log
 def initial_degree(log: DataFrame) -> DataFrame:
     """Number of distinct starting partners per session and player."""
     ends = both_ends(initial_edges(log), keep=["session"])
     return ends.groupBy("session", "pid").agg(F.count(F.lit(1)).alias("initial_degree"))
 
 
+@per_log
 def offers(log: DataFrame) -> DataFrame:
     """Distinct tie offers and replies with whole-number round and all fields present.
 
@@ -219,6 +228,7 @@ def offers(log: DataFrame) -> DataFrame:
     return ev.select("session", "id", "round", "pid", "nid", "action", code.alias("code"))
 
 
+@per_log
 def resolve_rewiring(log: DataFrame) -> DataFrame:
     """One outcome per session, round and unordered pair from its offers and replies.
 
@@ -244,6 +254,7 @@ def resolve_rewiring(log: DataFrame) -> DataFrame:
                        outcome.cast("int").alias("outcome"))
 
 
+@per_log
 def rewire_decisions(log: DataFrame) -> DataFrame:
     """Non-redundant tie decisions with break, make and any-change flags."""
     r = resolve_rewiring(log)
@@ -254,6 +265,7 @@ def rewire_decisions(log: DataFrame) -> DataFrame:
                     "alter_code", "outcome")
 
 
+@per_log
 def degree_delta(log: DataFrame) -> DataFrame:
     """Net change of ties per session, round and player; each pair counts once."""
     r = resolve_rewiring(log)
@@ -265,6 +277,7 @@ def degree_delta(log: DataFrame) -> DataFrame:
 # Dropouts, snapshots and degrees
 # ---------------------------------------------------------------------------
 
+@per_log
 def find_dropouts(log: DataFrame) -> DataFrame:
     """For each round-1 player, the last round before their first absence.
 
@@ -283,10 +296,12 @@ def find_dropouts(log: DataFrame) -> DataFrame:
             .select("session", "pid", F.col("run").cast("int").alias("dropout_round")))
 
 
+@per_log
 def rewiring_sessions(log: DataFrame) -> DataFrame:
     return network_conditions(log).filter(F.col("condition").isin(*REWIRING_CONDITIONS)).select("session")
 
 
+@per_log
 def last_rounds(log: DataFrame) -> DataFrame:
     """Per session, the largest whole-number round of any offer or decision."""
     o = offers(log).select("session", "round")
@@ -307,6 +322,7 @@ aggregate(filter(evs, e -> e.round <= r), named_struct('present', initial, 'tall
 """
 
 
+@per_log
 def edge_snapshots(log: DataFrame) -> DataFrame:
     """Ties present after each round of every rewiring session.
 
@@ -340,6 +356,7 @@ def edge_snapshots(log: DataFrame) -> DataFrame:
         "session", F.col("round").cast("int"), "a", "b")
 
 
+@per_log
 def tie_status(log: DataFrame) -> DataFrame:
     """Whether each decision's pair was tied before the round and is tied after it."""
     rd = rewire_decisions(log).withColumn("a", F.least("playerid", "alterid")).withColumn("b", F.greatest("playerid", "alterid"))
@@ -353,6 +370,7 @@ def tie_status(log: DataFrame) -> DataFrame:
     return out.select("session", "round", "playerid", "alterid", "previouslytie", now.cast("int").alias("nowtie"))
 
 
+@per_log
 def dyad_state(log: DataFrame) -> DataFrame:
     """Tie decisions with both players' same-round actions and the dyad state."""
     rd = rewire_decisions(log).select("session", "round", "playerid", "alterid")
@@ -368,6 +386,7 @@ def dyad_state(log: DataFrame) -> DataFrame:
                       (state == "DD").cast("int").alias("DD"), (a == 0).cast("int").alias("other_d"))
 
 
+@per_log
 def active_degree(log: DataFrame) -> DataFrame:
     """For Static and Random sessions: starting partners who are active in the same round."""
     static = network_conditions(log).filter(F.col("condition").isin(*STATIC_CONDITIONS)).select("session")
@@ -381,6 +400,7 @@ def active_degree(log: DataFrame) -> DataFrame:
                     F.coalesce("active_degree", F.lit(0)).cast("long").alias("active_degree")))
 
 
+@per_log
 def dropout_losses(log: DataFrame) -> DataFrame:
     """Ties survivors lose when a partner drops out, per session, round and survivor.
 
@@ -402,6 +422,7 @@ def dropout_losses(log: DataFrame) -> DataFrame:
     return survivors.groupBy("session", "round", "pid").agg(F.count(F.lit(1)).alias("lost"))
 
 
+@per_log
 def degree_by_round(log: DataFrame) -> DataFrame:
     """Neighbour count of each player in each round of rewiring sessions.
 
@@ -431,6 +452,7 @@ def degree_by_round(log: DataFrame) -> DataFrame:
     return g.select("session", F.col("round").cast("int"), "pid", value.cast("long").alias("num_neighbors"))
 
 
+@per_log
 def degree_variance(log: DataFrame) -> DataFrame:
     """Per kept rewiring session: variance of players' degrees in the last decision round."""
     keep = kept_sessions(log).filter(F.col("condition").isin(*REWIRING_CONDITIONS))

@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sociolab.operators.events import pivot_events
+from sociolab.operators.memo import per_log
 from sociolab.session import ensure_checkpoint_dir
 from sociolab.sources.logs import game_rows, read_log
 
 GAME = 2
 
 
+@per_log
 def final_edges(log: DataFrame, game: int = GAME) -> DataFrame:
     """Pairs whose latest connect comes after every disconnect of the pair in the same session."""
     rows = game_rows(log, game, ["Connected", "Disconnected"]).filter(F.col("data_name").isin("playerId1", "playerId2"))
