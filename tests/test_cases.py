@@ -195,3 +195,23 @@ def test_kde_matches_direct_sum(spark):
     assert len(got) == 512
     for (idx, gx, dens), wx, wd in zip(got, grid, want):
         assert gx == pytest.approx(wx, abs=1e-9) and dens == pytest.approx(wd, rel=1e-9, abs=1e-12)
+
+
+def test_grouped_likelihood_and_modes(spark):
+    from sociolab.operators.glm import collapse
+    from sociolab.plans import bayes
+
+    # two made-up models stacked in one table
+    rows = [("a", 0.0, 1.0)] + [("a", 0.0, 0.0)] * 3 + [("a", 1.0, 1.0)] * 3 + [("a", 1.0, 0.0)]
+    rows += [("b", 0.0, 1.0)] * 2 + [("b", 0.0, 0.0)] * 2 + [("b", 1.0, 1.0)] * 2 + [("b", 1.0, 0.0)] * 2
+    df = spark.createDataFrame(rows, "model string, x double, y double")
+    data = collapse(df, "y", {"intercept": F.lit(1.0), "x": F.col("x")}, ["model"]).cache()
+    draws = {"a": np.array([[0.0, 0.0], [-math.log(3), 2 * math.log(3)]]), "b": np.array([[0.0, 0.0]])}
+    ll = bayes.loglik_grouped(data, draws, 2)
+    assert ll["a"][0] == pytest.approx(8 * math.log(0.5))
+    assert ll["a"][1] == pytest.approx(2 * (math.log(0.25) + 3 * math.log(0.75)))
+    assert ll["b"][0] == pytest.approx(8 * math.log(0.5))
+    flat = {m: bayes.Prior([(0.0, 1e6)], (0.0, 1e6), np.array([0.5])) for m in ("a", "b")}
+    modes = bayes._grouped_modes(data, 2, flat, {"a": np.zeros(2), "b": np.zeros(2)})
+    assert modes["a"][0] == pytest.approx([-math.log(3), 2 * math.log(3)], abs=1e-6)
+    assert modes["b"][0] == pytest.approx([0.0, 0.0], abs=1e-6)
