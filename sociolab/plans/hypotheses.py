@@ -9,6 +9,8 @@ connection and cooperation on in-group targets, rounds and conditions.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,8 @@ GAME2_HYPOTHESES = [
      "Cooperation", "In-group vs. out-group *Condition 2 (2 vs 4 avatars)", "OR = 1.25"),
 ]
 ALPHA = 0.05
+# Model fits submitted to Spark at the same time.
+PARALLEL_FITS = 4
 
 REPORT_SCHEMA = ("hypothesis string, game int, description string, dv string, iv string, expected string, "
                  "term string, estimate double, std_error double, statistic double, p double, n long, alpha double, "
@@ -61,15 +65,19 @@ def hypothesis_report(log: DataFrame, crosswalk: DataFrame) -> DataFrame:
     rew = (network_game.rewire_table(log, crosswalk).filter(F.col("previouslytie") == 1)
            .withColumn("pid", F.col("playerid")).withColumn("CC", F.col("CC").cast("double"))).cache()
     two_way, signs = models.TWO_WAY, models.TWO_WAY_SIGNS
-    results = {
-        "4.1.1": _logit_rows(coop.filter(F.col("condition") == "Static"), "action", ["round"], two_way, signs),
-        "4.1.2": _logit_rows(coop.filter(F.col("condition") == "Random"), "action", ["round"], two_way, signs),
-        "4.1.3": _logit_rows(coop.filter(F.col("condition") == "Viscous"), "action", ["round"], [["pid"]], [1]),
-        "4.1.4": _logit_rows(coop, "action", ["fluid_dummy", "round", "fluid_dummy:round"], two_way, signs),
-        "4.2.2": _logit_rows(rew.filter(F.col("state").isin("CC", "CD", "DC")), "break_tie", ["CC"], two_way, signs),
-        "4.2.3": _logit_rows(rew.filter(F.col("state").isin("CC", "DD")), "break_tie", ["CC"], two_way, signs),
-        "4.2.4": _logit_rows(coop.filter(F.col("condition") == "Fluid"), "action", ["num_neighbors"], two_way, signs),
+    specs = {
+        "4.1.1": (coop.filter(F.col("condition") == "Static"), "action", ["round"], two_way, signs),
+        "4.1.2": (coop.filter(F.col("condition") == "Random"), "action", ["round"], two_way, signs),
+        "4.1.3": (coop.filter(F.col("condition") == "Viscous"), "action", ["round"], [["pid"]], [1]),
+        "4.1.4": (coop, "action", ["fluid_dummy", "round", "fluid_dummy:round"], two_way, signs),
+        "4.2.2": (rew.filter(F.col("state").isin("CC", "CD", "DC")), "break_tie", ["CC"], two_way, signs),
+        "4.2.3": (rew.filter(F.col("state").isin("CC", "DD")), "break_tie", ["CC"], two_way, signs),
+        "4.2.4": (coop.filter(F.col("condition") == "Fluid"), "action", ["num_neighbors"], two_way, signs),
     }
+    # the fits are small, independent Spark jobs: running them side by side fills the cluster
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+        futures = {h: pool.submit(_logit_rows, *spec) for h, spec in specs.items()}
+        results = {h: f.result() for h, f in futures.items()}
     rs = models.rank_sum(network_game.degree_variance(log), "var_degree", "condition", "Fluid")
     results["4.2.1"] = [("W", rs["w"], None, rs["w"], rs["p"], (rs["n1"] or 0) + (rs["n2"] or 0))]
     rows = []
