@@ -105,7 +105,8 @@ def fit_logit(df: DataFrame, y: str, x: dict, groups=(), max_iter: int = 50, tol
     or has a singular information matrix gets status ``failed``.
     """
     groups = list(groups)
-    data = collapsed if collapsed is not None else collapse(df, y, x, groups).cache()
+    owned = collapsed is None
+    data = collapse(df, y, x, groups).cache() if owned else collapsed
     k = len(x)
     terms = list(x)
     group_types = [data.schema[g].dataType.simpleString() for g in groups]
@@ -149,6 +150,8 @@ def fit_logit(df: DataFrame, y: str, x: dict, groups=(), max_iter: int = 50, tol
             except np.linalg.LinAlgError:
                 pass
         fits[g] = Fit(terms, None, None, sizes[g], "failed")
+    if owned:
+        data.unpersist()
     return fits
 
 

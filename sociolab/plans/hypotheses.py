@@ -47,7 +47,7 @@ GAME2_HYPOTHESES = [
 ]
 ALPHA = 0.05
 # Model fits submitted to Spark at the same time.
-PARALLEL_FITS = 4
+PARALLEL_FITS = 2
 
 REPORT_SCHEMA = ("hypothesis string, game int, description string, dv string, iv string, expected string, "
                  "term string, estimate double, std_error double, statistic double, p double, n long, alpha double, "
@@ -61,6 +61,7 @@ def _logit_rows(df: DataFrame, y: str, terms: list[str], cluster_sets, signs):
 
 
 def hypothesis_report(log: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    rs = models.rank_sum(network_game.degree_variance(log), "var_degree", "condition", "Fluid")
     coop = network_game.cooperation_table(log, crosswalk).cache()
     rew = (network_game.rewire_table(log, crosswalk).filter(F.col("previouslytie") == 1)
            .withColumn("pid", F.col("playerid")).withColumn("CC", F.col("CC").cast("double"))).cache()
@@ -78,7 +79,8 @@ def hypothesis_report(log: DataFrame, crosswalk: DataFrame) -> DataFrame:
     with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
         futures = {h: pool.submit(_logit_rows, *spec) for h, spec in specs.items()}
         results = {h: f.result() for h, f in futures.items()}
-    rs = models.rank_sum(network_game.degree_variance(log), "var_degree", "condition", "Fluid")
+    coop.unpersist()
+    rew.unpersist()
     results["4.2.1"] = [("W", rs["w"], None, rs["w"], rs["p"], (rs["n1"] or 0) + (rs["n2"] or 0))]
     rows = []
     alpha1 = ALPHA / len(GAME1_HYPOTHESES)
@@ -94,8 +96,6 @@ def hypothesis_report(log: DataFrame, crosswalk: DataFrame) -> DataFrame:
                 continue
             sig = None if r.p is None else int(r.p < alpha2)
             rows.append((hid, 2, desc, dv, iv, expected, r.term, r.estimate, r.std_error, r.z, r.p, r.n, alpha2, sig))
-    coop.unpersist()
-    rew.unpersist()
     return log.sparkSession.createDataFrame(rows, REPORT_SCHEMA)
 
 

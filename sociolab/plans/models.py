@@ -244,7 +244,7 @@ def train_model(rows: DataFrame):
 
 
 def scored_rows(log: DataFrame):
-    rows = prediction_rows(log).cache()
+    rows = prediction_rows(log)
     fit = train_model(rows)
     b0, b1 = (float(fit.beta[0]), float(fit.beta[1])) if fit.status == "ok" else (None, None)
     scored = rows.withColumn("score", F.lit(b0).cast("double") + F.lit(b1).cast("double") * F.col("round"))
@@ -330,7 +330,7 @@ def link_scores(panel: DataFrame, conditions: DataFrame, coefficients: dict, sca
 
 def cross_score(log: DataFrame) -> DataFrame:
     """AUC of the round model fitted on each period's sessions, scored on each period and on both."""
-    rows = prediction_rows(log).cache()
+    rows = prediction_rows(log)
     fits = fit_logit(rows, "action", round_terms(), ["split"])
     out = None
     for (model,), fit in fits.items():

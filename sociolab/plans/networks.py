@@ -95,6 +95,7 @@ def diameters(edges: DataFrame, max_hops: int = 10_000, checkpoint_every: int =
     frontier = visited
     best = verts.select("session", F.lit(0).alias("hops")).distinct()
     hop = 0
+    held = []
     while hop < max_hops:
         hop += 1
         nxt = (frontier.join(steps, ["session", "dst"]).select("session", "src", F.col("nbr").alias("dst")).distinct()
@@ -103,6 +104,7 @@ def diameters(edges: DataFrame, max_hops: int = 10_000, checkpoint_every: int =
             nxt = nxt.checkpoint()
         else:
             nxt = nxt.cache()
+            held.append(nxt)
         if nxt.isEmpty():
             break
         best = best.unionByName(nxt.select("session", F.lit(hop).alias("hops")).distinct())
@@ -111,8 +113,11 @@ def diameters(edges: DataFrame, max_hops: int = 10_000, checkpoint_every: int =
             visited = visited.checkpoint()
             best = best.groupBy("session").agg(F.max("hops").alias("hops")).checkpoint()
         frontier = nxt
+    result = best.groupBy("session").agg(F.max("hops").cast("int").alias("diameter")).checkpoint()
     adj.unpersist()
-    return best.groupBy("session").agg(F.max("hops").cast("int").alias("diameter"))
+    for df in held:
+        df.unpersist()
+    return result
 
 
 def assortativity(edges: DataFrame, deg: DataFrame) -> DataFrame:
@@ -137,9 +142,9 @@ def network_summary(log: DataFrame) -> DataFrame:
     """One row per game-2 session with density, reciprocity, transitivity, diameter and assortativity."""
     from sociolab.plans.network_game import sessions
 
-    edges = final_edges(log).cache()
+    edges = final_edges(log)
     verts = vertices(log, edges)
-    deg = degrees(edges, verts).cache()
+    deg = degrees(edges, verts)
     base = sessions(log).filter(F.col("game") == GAME).select("session")
     counts = deg.groupBy("session").agg(
         F.count(F.lit(1)).alias("n"), (F.sum("degree") / 2).cast("long").alias("m"),
@@ -286,7 +291,7 @@ def identity_fusion_table(log: DataFrame, crosswalk: DataFrame) -> DataFrame:
     from sociolab.plans.group_game import final_round_state
     from sociolab.plans.models import difi_scores
 
-    edges = final_edges(log).cache()
+    edges = final_edges(log)
     verts = vertices(log, edges)
     deg = degrees(edges, verts)
     cent = eigenvector_centrality(edges, verts)
