@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sociolab.llm.components import connected_components
-from sociolab.llm.texts import map_texts, read_table
+from sociolab.llm.texts import complete_groups, map_texts, read_table
 from sociolab.session import ensure_checkpoint_dir
 
 BITS = 64
@@ -177,34 +177,14 @@ def link_fingerprints(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFr
                         names=["part", "key", "home", "fingerprint"])
 
     def verify(batches):
-        carried = None
-        for batch in _and_none(batches):
-            if batch is None:
-                if carried is not None:
-                    yield from _link_sorted(carried, distance)
-                continue
-            columns = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(4)]
-            if carried is not None:
-                columns = [np.concatenate(pair) for pair in zip(carried, columns, strict=True)]
-            part, key = columns[:2]
-            last = np.flatnonzero((part != part[-1]) | (key != key[-1]))
-            split = last[-1] + 1 if len(last) else 0  # the last bucket may go on in the next batch
-            if split:
-                yield from _link_sorted([c[:split] for c in columns], distance)
-            carried = [c[split:] for c in columns]
+        for table in complete_groups(batches, ["part", "key"]):
+            yield from _link_sorted([table.column(c).to_numpy() for c in table.column_names], distance)
 
     probes = prints.select("fingerprint").mapInArrow(probe, "part int, key long, home boolean, fingerprint long")
     return (probes.repartition("part", "key").sortWithinPartitions("part", "key")
             .mapInArrow(verify, "u long, v long"))
 
 
-def _and_none(batches):
-    for batch in batches:
-        if batch.num_rows:
-            yield batch
-    yield None
-
-
 def _link_sorted(columns: list[np.ndarray], distance: int):
     """Links of complete buckets that lie one after another."""
     part, key, home, values = columns

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -58,8 +59,35 @@ def map_texts(df: DataFrame, make: Callable[[], Callable], fields: list[tuple[st
                     size += len(value)
                 part = batch.slice(done, len(taken))
                 arrays = [part.column(part.schema.get_field_index(f.name)) for f in kept]
-                arrays += [pa.array(values, type=kind) for values, (_, _, kind) in zip(function(taken), fields, strict=True)]
+                arrays += [values if isinstance(values, pa.Array) else pa.array(values, type=kind) for values, (_, _, kind) in zip(function(taken), fields, strict=True)]
                 yield pa.RecordBatch.from_arrays(arrays, names=[f.name for f in kept] + names)
                 done += len(taken)
 
     return df.mapInArrow(run, T.StructType(kept + added))
+
+
+def complete_groups(batches: Iterable[pa.RecordBatch], keys: list[str], rows: int = 0) -> Iterator[pa.Table]:
+    """Regroup batches sorted by ``keys`` so that no group is cut.
+
+    Each table has all rows of its groups, and at least ``rows`` rows unless it is the last.
+    """
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        waiting.append(batch)
+        table = pa.Table.from_batches(waiting)
+        if table.num_rows <= rows:
+            continue
+        # the last group may go on in the next batch
+        last = None
+        for key in keys:
+            column = table.column(key)
+            differs = pc.not_equal(column, column[-1])
+            last = differs if last is None else pc.or_(last, differs)
+        others = pc.sum(last).as_py() or 0
+        if others:
+            yield table.slice(0, others)
+            waiting = table.slice(others).combine_chunks().to_batches()
+    if waiting:
+        yield pa.Table.from_batches(waiting)
