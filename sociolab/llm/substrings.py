@@ -22,8 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sociolab.llm.texts import blocks, complete_groups, map_texts, read_table
-from sociolab.session import ensure_checkpoint_dir
+from sociolab.llm.texts import blocks, complete_groups, map_texts, read_table, store
 
 LENGTH = 400
 GRAM = 32
@@ -156,7 +155,10 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, text: str = "text",
 
     ``texts`` has one row per document with the ``digest`` of its content.
     """
-    runs = list_runs(texts, length, text).checkpoint()
+    every = store(list_runs(texts, length, text))
+    # most grams occur once: only runs of the others go on
+    repeated = every.groupBy("gram").agg(F.count("*").alias("_n"), F.max("own").alias("_own")).where("_n > 1 or _own").select("gram")
+    runs = store(every.join(repeated, "gram", "left_semi"))
     seen = runs.groupBy("gram", "bytes").agg(
         F.count("*").alias("times"), F.max("own").alias("own"), F.min(F.struct("digest", "first", "last")).alias("at"))
     grams = (seen.groupBy("gram").agg(F.count("*").alias("runs"), F.max("own").alias("own"))
@@ -199,12 +201,11 @@ def remove_repeated(documents: DataFrame, length: int = LENGTH, text: str = "tex
     A null text counts as empty.  Repeated rows and copies lose all of a text of at
     least ``length`` bytes: no first copy is spared.  Text shorter than that stays.
     """
-    ensure_checkpoint_dir(documents.sparkSession)
     names = ["digest", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
     plain = documents.drop(*names).withColumn(text, F.coalesce(text, F.lit("")))
-    rows = plain.withColumn("digest", F.unhex(F.sha2(text, 256)))
+    rows = plain.withColumn("digest", F.substring(F.unhex(F.sha2(text, 256)), 1, 16))
     texts = rows.select("digest", text).where(F.octet_length(text) >= length)
-    spans = repeated_spans(texts, length, text).checkpoint()
+    spans = repeated_spans(texts, length, text)
 
     def cut(batches):
         for batch in batches:
@@ -219,19 +220,19 @@ def remove_repeated(documents: DataFrame, length: int = LENGTH, text: str = "tex
                 [batch.column(0), *(pa.array(c, type=t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string(), pa.binary()), strict=True))],
                 names=["digest", "_removed", "_spans", "_sha", "_kept"])
 
+    # the texts are shuffled once: this exchange is the one that the search for repeats reads
     cuts = (texts.groupBy("digest").agg(F.first(text).alias("_text")).join(spans, "digest").select("digest", "_text", "spans")
             .mapInArrow(cut, "digest binary, _removed long, _spans long, _sha string, _kept binary"))
+    rows = rows.withColumns({"n_bytes": F.octet_length(text).cast("long"), "_whole": F.sha2(text, 256)})
     if not with_kept:
-        rows = rows.select("*", F.octet_length(text).cast("long").alias("n_bytes")).drop(text)
-    else:
-        rows = rows.withColumn("n_bytes", F.octet_length(text).cast("long"))
+        rows = rows.drop(text)
     joined = rows.join(cuts, "digest", "left")
     joined = joined.withColumns({
         "n_removed": F.coalesce("_removed", F.lit(0)), "n_spans": F.coalesce("_spans", F.lit(0)),
-        "kept_sha256": F.coalesce("_sha", F.lower(F.hex("digest")))})
+        "kept_sha256": F.coalesce("_sha", "_whole")})
     if with_kept:
         joined = joined.withColumn("kept", F.coalesce("_kept", F.col(text).cast("binary")))
-    return joined.drop("digest", "_removed", "_spans", "_sha", "_kept")
+    return joined.drop("digest", "_whole", "_removed", "_spans", "_sha", "_kept")
 
 
 def run_repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -9,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from sociolab.session import checkpoint_dir
+
 # Texts handed to a function at once: bounds the arrays a task builds from them.
 # A single longer text is still passed whole.
 BLOCK_CHARS = 1_500_000
@@ -18,6 +21,17 @@ def read_table(spark, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Write a table to a new folder in the shared checkpoint folder and read it back.
+
+    Unlike ``checkpoint()`` this compresses the columns; use it for large tables that
+    are read several times.
+    """
+    folder = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def blocks(texts: list[str], limit: int = BLOCK_CHARS) -> Iterator[list[str]]:
     """Split a list into runs of texts of at most ``limit`` characters together."""
     block, size = [], 0
