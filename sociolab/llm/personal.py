@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sociolab.llm.texts import map_texts, read_table
+from sociolab.llm.texts import count_kind, map_texts, read_table, span_text
 
 KINDS = ("email", "ip", "card", "phone")
 MAX_TOKENS = 16
@@ -350,9 +350,5 @@ def run_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = find_personal_data(documents, train_field(documents))
-
-    def joined(spans):
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
-    counts = [F.size(F.filter("base_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
-    return found.select("doc_id", *counts, F.sha2(joined("base_spans"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+    return found.select("doc_id", *[count_kind("base_spans", k).alias(f"n_{k}") for k in KINDS],
+                        F.sha2(span_text("base_spans"), 256).alias("base_sha256"), span_text("spans").alias("spans"))

@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sociolab.llm.texts import read_table
+from sociolab.llm.texts import count_kind, read_table, span_text
 from sociolab.session import checkpoint_dir
 
 _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -95,17 +95,6 @@ def find_secrets(documents: DataFrame, folder: str, rules: dict[str, int] = RULE
         "transform(coalesce(_all, array()), s -> struct(s.start, s.end, s.kind))")).drop("blob", "_all")
 
 
-def span_text(spans, kinds=None):
-    """``kind:start:end`` of each span (of the given kinds), joined by commas."""
-    if kinds:
-        spans = F.filter(spans, lambda s: s["kind"].isin(list(kinds)))
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
-
-def count_kind(spans, kind: str):
-    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
-
-
 def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document, with a ledger of its own in the shared folder."""
     folder = f"{checkpoint_dir(spark)}/secret-ledger-{uuid.uuid4().hex}"
