@@ -108,7 +108,7 @@ def title_case(c) -> Column:
     """
     lowered = F.lower(F.trim(col(c)))
     parts = F.split(lowered, r"(?<=[^\p{L}])|(?=[^\p{L}])")
-    return F.array_join(F.transform(parts, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 100000))), "")
+    return F.array_join(F.transform(parts, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.right(p, F.length(p) - 1))), "")
 
 
 def null_safe_div(num, den) -> Column:

@@ -18,6 +18,16 @@ from pyspark.sql import functions as F
 from sociolab.functions.columns import parse_ts
 
 
+def event_stamp():
+    """Aggregate: an event's earliest readable stamp, or any of its stamps if none can be read.
+
+    Rows of one event may differ, as single rows are malformed or skewed.  Readable
+    stamps sort as text in order of time.
+    """
+    readable = F.when(parse_ts("datetime").isNotNull(), F.col("datetime"))
+    return F.coalesce(F.min(readable), F.min("datetime")).alias("datetime")
+
+
 def pivot_events(rows: DataFrame, keys: Iterable[str] = (), rename: dict | None = None,
                  with_ts: bool = False) -> DataFrame:
     """One row per ``(session, id)`` with ``game``, ``event``, ``datetime`` and one column per key.
@@ -26,7 +36,7 @@ def pivot_events(rows: DataFrame, keys: Iterable[str] = (), rename: dict | None
     that the event lacks, or whose value is null, gives a null column.
     """
     rename = rename or {}
-    aggs = [F.min("game").alias("game"), F.min("event").alias("event"), F.min("datetime").alias("datetime")]
+    aggs = [F.min("game").alias("game"), F.min("event").alias("event"), event_stamp()]
     for key in keys:
         aggs.append(F.max(F.when(F.col("data_name") == key, F.col("data_value"))).alias(rename.get(key, key)))
     out = rows.groupBy("session", "id").agg(*aggs)
@@ -43,6 +53,6 @@ def event_attrs(rows: DataFrame) -> DataFrame:
     entries = F.array_sort(F.collect_set(F.struct(F.col("data_name"), F.col("data_value"))))
     return rows.groupBy("session", "id").agg(
         F.min("event").alias("event"),
-        F.min("datetime").alias("datetime"),
+        event_stamp(),
         F.map_from_entries(entries).alias("attrs"),
     )

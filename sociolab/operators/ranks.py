@@ -84,7 +84,7 @@ def cumulative_sums(df: DataFrame, groups: list[str], order: str, cols: list[str
 
     ``order`` must be unique within a group.  A range-partitioned sort splits
     even a single huge group over many tasks; partition totals (one row per
-    partition and group) are prefix-summed by a small window and broadcast
+    partition and group) are prefix-summed by a small window and joined
     back.
     """
     ensure_checkpoint_dir(df.sparkSession)
@@ -93,8 +93,7 @@ def cumulative_sums(df: DataFrame, groups: list[str], order: str, cols: list[str
     w = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_part", *groups, *[F.sum(f"_t_{c}").over(w).alias(f"_o_{c}") for c in cols])
     inside = Window.partitionBy("_part", *groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    # one row per sort partition and group: small by construction
-    out = ordered.join(F.broadcast(offsets), ["_part", *groups])
+    out = ordered.join(offsets, ["_part", *groups])
     for c in cols:
         out = out.withColumn(prefix + c, F.coalesce(F.sum(c).over(inside), F.lit(0)) + F.coalesce(F.col(f"_o_{c}"), F.lit(0)))
     return out.drop("_part", *[f"_o_{c}" for c in cols])

@@ -195,7 +195,7 @@ def drop_metadata_rows(df: DataFrame, file_col: str, order: str, columns: list[s
 
 def write_split(df: DataFrame, path: str, by: list[str], fmt: str = "csv") -> None:
     """One output folder per value of ``by`` (for example per arm or per country)."""
-    w = df.write.mode("overwrite").partitionBy(*by)
+    w = df.write.partitionBy(*by)
     (w.option("header", True).csv(path) if fmt == "csv" else w.parquet(path))
 
 

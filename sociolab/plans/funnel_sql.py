@@ -7,14 +7,14 @@ SECONDS = "CAST(trunc((epoch_ms({1}) - epoch_ms({0})) / 1000.0) AS BIGINT)"
 
 LOGINS = LOG_ROWS + r""",
 login_events AS (
-  SELECT session, min(game) AS game, id, min(datetime) AS datetime,
+  SELECT session, min(game) AS game, id, coalesce(min(datetime) FILTER (WHERE try_strptime(datetime, '%Y-%m-%d %H:%M:%S,%g') IS NOT NULL), min(datetime)) AS datetime,
          max(CASE WHEN data_name = 'clientId' THEN data_value END) AS pid,
          max(CASE WHEN data_name = 'ipAddress' THEN data_value END) AS ip_address,
          max(CASE WHEN data_name = 'userAgent' THEN data_value END) AS user_agent
   FROM log_rows WHERE event = 'clientLogIn' AND game IN (1, 2, 3) GROUP BY session, id
 ),
 markers AS (
-  SELECT session, id, min(game) AS game, min(event) AS event, min(datetime) AS datetime,
+  SELECT session, id, min(game) AS game, min(event) AS event, coalesce(min(datetime) FILTER (WHERE try_strptime(datetime, '%Y-%m-%d %H:%M:%S,%g') IS NOT NULL), min(datetime)) AS datetime,
          max(CASE WHEN data_name = 'step' THEN data_value END) AS step
   FROM log_rows WHERE event IN ('initStart', 'StepStart', 'GameStart') GROUP BY session, id
 ),
@@ -107,7 +107,7 @@ SELECT DISTINCT session, pid, CAST(r AS INTEGER), 2, 1 FROM g2 WHERE r IS NOT NU
 OFFSETS = LOG_ROWS + r""",
 dec AS (
   SELECT session, min(game) AS game, id, max(CASE WHEN data_name = 'pid' THEN data_value END) AS pid,
-         try_strptime(min(datetime), '%Y-%m-%d %H:%M:%S,%g') AS ts,
+         min(try_strptime(datetime, '%Y-%m-%d %H:%M:%S,%g')) AS ts,
          CASE WHEN min(game) = 1 THEN
               CASE WHEN regexp_full_match(max(CASE WHEN data_name = 'round' THEN data_value END), '[0-9]+')
                    THEN CAST(max(CASE WHEN data_name = 'round' THEN data_value END) AS DOUBLE) END
@@ -156,7 +156,7 @@ FROM a
 
 TIMED = LOG_ROWS + r""",
 starts AS (
-  SELECT session, try_strptime(arg_min(datetime, id), '%Y-%m-%d %H:%M:%S,%g') AS st FROM log_rows
+  SELECT session, try_strptime(arg_min(datetime, (id, try_strptime(datetime, '%Y-%m-%d %H:%M:%S,%g') IS NULL, datetime)), '%Y-%m-%d %H:%M:%S,%g') AS st FROM log_rows
   WHERE game = 3 AND event = 'GameStart' GROUP BY session
 ),
 waits AS (
@@ -318,11 +318,12 @@ FROM log_rows WHERE try_strptime(datetime, '%Y-%m-%d %H:%M:%S,%g') IS NOT NULL
 
 LATE_ROW_AUDIT_SQL = LOG_ROWS.replace("log_rows AS (", "WITH log_rows AS (", 1) + r""",
 d AS (SELECT DISTINCT * FROM log_rows),
-ev AS (SELECT session, id, max(try_strptime(datetime, '%Y-%m-%d %H:%M:%S,%g')) AS ts FROM d
+ev AS (SELECT session, id, min(try_strptime(datetime, '%Y-%m-%d %H:%M:%S,%g')) AS first_ts,
+              max(try_strptime(datetime, '%Y-%m-%d %H:%M:%S,%g')) AS last_ts FROM d
        WHERE try_strptime(datetime, '%Y-%m-%d %H:%M:%S,%g') IS NOT NULL GROUP BY session, id),
 late AS (
-  SELECT session, count(*) FILTER (WHERE ts < before) AS late_events FROM (
-    SELECT session, ts, max(ts) OVER (PARTITION BY session ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  SELECT session, count(*) FILTER (WHERE first_ts < before) AS late_events FROM (
+    SELECT session, first_ts, max(last_ts) OVER (PARTITION BY session ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
     FROM ev) GROUP BY session
 ),
 raw AS (SELECT session, count(*) AS n, max(id) AS max_id FROM log_rows GROUP BY session),

@@ -19,8 +19,9 @@ from sociolab.functions.columns import to_number
 from sociolab.operators.events import pivot_events
 from sociolab.operators.memo import per_log
 from sociolab.plans.identity import empanel_lookup
+from sociolab.session import new_output_dir
 from sociolab.sources.logs import game_rows, read_log
-from sociolab.sources.tables import read_table
+from sociolab.sources.tables import read_table, write_and_read
 
 GAME = 2
 # A roll below this value opens group switching in that round.
@@ -198,12 +199,21 @@ def run_group_history(spark, data_dir):
     return group_history(read_log(spark, data_dir))
 
 
-def run_cooperation_table(spark, data_dir):
-    return cooperation_table(read_log(spark, data_dir), read_table(spark, data_dir, "crosswalk"))
+def _write_sorted(spark, table, out_dir, name):
+    order = [c for c in ("session", "round_num", "round", "playerid") if c in table.columns]
+    return write_and_read(table, out_dir or new_output_dir(spark, name), order)
 
 
-def run_rewire_table(spark, data_dir):
-    return rewire_table(read_log(spark, data_dir), read_table(spark, data_dir, "crosswalk"))
+def run_cooperation_table(spark, data_dir, out_dir=None):
+    """Build the decision table and write it in order of session, round and player."""
+    table = cooperation_table(read_log(spark, data_dir), read_table(spark, data_dir, "crosswalk"))
+    return _write_sorted(spark, table, out_dir, "game2-cooperation")
+
+
+def run_rewire_table(spark, data_dir, out_dir=None):
+    """Build the connection table and write it in order of session, round and player."""
+    table = rewire_table(read_log(spark, data_dir), read_table(spark, data_dir, "crosswalk"))
+    return _write_sorted(spark, table, out_dir, "game2-rewire")
 
 
 def run_final_round_state(spark, data_dir):

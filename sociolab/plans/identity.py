@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sociolab.functions.columns import platform_id
-from sociolab.sources.tables import read_table
+from sociolab.session import new_output_dir
+from sociolab.sources.tables import read_table, write_and_read
 
 
 def crosswalk_pairs(crosswalk: DataFrame) -> DataFrame:
@@ -46,14 +47,16 @@ def survey_router_stitch(survey: DataFrame, crosswalk: DataFrame) -> DataFrame:
                       "finished", "status")
 
 
-def run_crosswalk_build(spark, data_dir):
-    return crosswalk_pairs(read_table(spark, data_dir, "crosswalk", ["panel_id", "router_url"]))
+def run_crosswalk_build(spark, data_dir, out_dir=None):
+    pairs = crosswalk_pairs(read_table(spark, data_dir, "crosswalk", ["panel_id", "router_url"]))
+    return write_and_read(pairs, out_dir or new_output_dir(spark, "crosswalk"))
 
 
 def run_identity_conflicts(spark, data_dir):
     return identity_conflicts(read_table(spark, data_dir, "crosswalk", ["panel_id", "router_url"]))
 
 
-def run_survey_router_stitch(spark, data_dir):
-    return survey_router_stitch(read_table(spark, data_dir, "survey_responses"),
-                                read_table(spark, data_dir, "crosswalk", ["panel_id", "router_url"]))
+def run_survey_router_stitch(spark, data_dir, out_dir=None):
+    stitched = survey_router_stitch(read_table(spark, data_dir, "survey_responses"),
+                                    read_table(spark, data_dir, "crosswalk", ["panel_id", "router_url"]))
+    return write_and_read(stitched, out_dir or new_output_dir(spark, "stitched-survey"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sociolab.functions.columns import parse_ts, session_of
 from sociolab.operators.events import event_attrs
+from sociolab.session import new_output_dir
 from sociolab.sources.logs import read_log, typed_log, with_session
 from sociolab.sources.tables import LOG_COLUMNS, require_columns
 
@@ -29,8 +30,8 @@ def log_ingest(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def write_event_table(events: DataFrame, quarantine: DataFrame, out_dir: str) -> None:
     """Event table partitioned by game, and the quarantined rows beside it."""
-    events.write.mode("overwrite").partitionBy("game").parquet(os.path.join(out_dir, "events"))
-    quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    events.write.partitionBy("game").parquet(os.path.join(out_dir, "events"))
+    quarantine.write.parquet(os.path.join(out_dir, "quarantine"))
 
 
 def event_view(log: DataFrame, event_types=None) -> DataFrame:
@@ -69,17 +70,22 @@ def late_row_audit(log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_distinct"),
         F.count_if(F.col("_ts").isNull()).alias("bad_stamps"),
         F.count_if(F.col("data_value").isNull()).alias("null_values"))
-    ev = distinct.filter(F.col("_ts").isNotNull()).groupBy("session", "id").agg(F.max("_ts").alias("_ts"))
-    ev = running_max_before(ev, "session", "id", "_ts", "_before")
-    late = ev.groupBy("session").agg(F.count_if(F.col("_ts") < F.col("_before")).alias("late_events"))
+    ev = distinct.filter(F.col("_ts").isNotNull()).groupBy("session", "id").agg(
+        F.min("_ts").alias("_first"), F.max("_ts").alias("_last"))
+    ev = running_max_before(ev, "session", "id", "_last", "_before")
+    late = ev.groupBy("session").agg(F.count_if(F.col("_first") < F.col("_before")).alias("late_events"))
     out = counts.join(d, "session").join(late, "session", "left")
     return out.select("session", "rows", (F.col("rows") - F.col("_distinct")).alias("repeated"), "bad_stamps",
                       "null_values", F.coalesce("late_events", F.lit(0)).cast("long").alias("late_events"), "max_id")
 
 
-def run_log_ingest(spark, data_dir):
-    events, _ = log_ingest(read_log(spark, data_dir))
-    return events
+def run_log_ingest(spark, data_dir, out_dir=None):
+    """Write the event table by game and the quarantine beside it; return the events."""
+    out_dir = out_dir or new_output_dir(spark, "events")
+    events, quarantine = log_ingest(read_log(spark, data_dir))
+    write_event_table(events, quarantine, out_dir)
+    written = spark.read.schema(events.schema).parquet(os.path.join(out_dir, "events"))
+    return written.select(*events.columns)
 
 
 def run_event_view(spark, data_dir):

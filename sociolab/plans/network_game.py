@@ -23,8 +23,9 @@ from sociolab.functions.columns import game_of, is_bot, session_of, to_number, w
 from sociolab.operators.events import pivot_events
 from sociolab.operators.memo import per_log
 from sociolab.plans.identity import empanel_lookup
+from sociolab.session import new_output_dir
 from sociolab.sources.logs import game_rows, read_log
-from sociolab.sources.tables import read_table
+from sociolab.sources.tables import read_table, write_and_read
 
 GAME = 1
 REWIRING_CONDITIONS = ("Viscous", "Fluid")
@@ -400,25 +401,41 @@ def active_degree(log: DataFrame) -> DataFrame:
                     F.coalesce("active_degree", F.lit(0)).cast("long").alias("active_degree")))
 
 
+@per_log
+def tie_changes(log: DataFrame) -> DataFrame:
+    """Every change of a tie in the network game, by replaying each pair from its starting state.
+
+    A resolved make adds a tie and a break removes it, but only if the tie was absent
+    or present; after the round in which a player drops out, all their ties go.
+    Columns: session, round, a, b, change (+1 or -1) and dropped.
+    """
+    pair = [F.least("playerid", "alterid").alias("a"), F.greatest("playerid", "alterid").alias("b")]
+    resolved = (resolve_rewiring(log).filter((F.col("outcome") != 0) & (F.col("playerid") != F.col("alterid")))
+                .select("session", "round", *pair, (F.col("outcome") == 1).alias("present"), F.lit(False).alias("dropped")))
+    start = initial_edges(log).select("session", F.lit(0).alias("round"), "a", "b", F.lit(True).alias("present"),
+                                      F.lit(False).alias("dropped"))
+    history = start.unionByName(resolved)
+    ends = history.select("session", "a", "b").distinct().select("*", F.explode(F.array("a", "b")).alias("pid"))
+    drops = (ends.join(find_dropouts(log), ["session", "pid"])
+             .select("session", F.col("dropout_round").alias("round"), "a", "b", F.lit(False).alias("present"),
+                     F.lit(True).alias("dropped")).distinct())
+    w = Window.partitionBy("session", "a", "b").orderBy("round", "dropped")
+    before = F.coalesce(F.lag("present").over(w), F.lit(False))
+    change = F.when(F.col("present") & ~before, 1).when(~F.col("present") & before, -1)
+    return (history.unionByName(drops).withColumn("change", change)
+            .filter(F.col("change").isNotNull() & (F.col("round") > 0)).drop("present"))
+
+
 @per_log
 def dropout_losses(log: DataFrame) -> DataFrame:
-    """Ties survivors lose when a partner drops out, per session, round and survivor.
+    """Ties a player loses because partners drop out, per session and round in which they do.
 
-    In the round a player drops out, every unbroken resolved offer between the
-    dropout and a survivor costs the survivor one tie if the tie was just made
-    (outcome +1) or is a starting tie.  Columns: session, round, pid, lost.
+    Players who drop out in the same round themselves are not listed.
+    Columns: session, round, pid, lost.
     """
-    drops = find_dropouts(log).select("session", F.col("pid").alias("_d"), F.col("dropout_round").alias("round"))
-    res = resolve_rewiring(log).filter(F.col("outcome") >= 0).withColumn(
-        "a", F.least("playerid", "alterid")).withColumn("b", F.greatest("playerid", "alterid"))
-    init = initial_edges(log).select("session", "a", "b", F.lit(True).alias("_init"))
-    res = res.join(init, ["session", "a", "b"], "left").filter((F.col("outcome") == 1) | F.col("_init").isNotNull())
-    ends = res.select("session", "round", "a", "b", F.explode(F.array(
-        F.struct(F.col("playerid").alias("pid"), F.col("alterid").alias("other")),
-        F.struct(F.col("alterid").alias("pid"), F.col("playerid").alias("other")))).alias("x")).select(
-        "session", "round", "x.pid", "x.other")
-    dead_other = ends.join(drops.withColumnRenamed("_d", "other"), ["session", "round", "other"], "left_semi")
-    survivors = dead_other.join(drops.withColumnRenamed("_d", "pid"), ["session", "round", "pid"], "left_anti")
+    gone = both_ends(tie_changes(log).filter("dropped"), keep=["session", "round"])
+    drops = find_dropouts(log).select("session", "pid", F.col("dropout_round").alias("round"))
+    survivors = gone.join(drops, ["session", "round", "pid"], "left_anti")
     return survivors.groupBy("session", "round", "pid").agg(F.count(F.lit(1)).alias("lost"))
 
 
@@ -426,29 +443,21 @@ def dropout_losses(log: DataFrame) -> DataFrame:
 def degree_by_round(log: DataFrame) -> DataFrame:
     """Neighbour count of each player in each round of rewiring sessions.
 
-    Round r's count is the starting degree plus the net changes and minus the
-    dropout losses of rounds before r.  A player who drops out in round d has
-    no ties from round d + 1 on.  Columns: session, round, pid, num_neighbors.
+    Round r's count is the starting degree plus the ties gained and minus those lost
+    in the rounds before r, whether by rewiring or because a partner dropped out.
+    Columns: session, round, pid, num_neighbors.
     """
     rs = rewiring_sessions(log)
     deg0 = initial_degree(log).join(rs, "session")
-    delta = degree_delta(log).join(rs, "session")
-    lost = dropout_losses(log).join(rs, "session")
-    drops = find_dropouts(log).join(rs, "session")
+    delta = (both_ends(tie_changes(log).join(rs, "session"), keep=["session", "round", "change"])
+             .groupBy("session", "round", "pid").agg(F.sum("change").alias("delta")))
     people = (deg0.select("session", "pid").unionByName(delta.select("session", "pid"))
               .unionByName(decisions(log).join(rs, "session").select("session", "pid")).distinct())
     grid = people.join(last_rounds(log), "session").select(
         "session", "pid", F.explode(F.sequence(F.lit(1), F.col("last_round"))).alias("round"))
-    g = (grid.join(deg0, ["session", "pid"], "left")
-         .join(delta, ["session", "round", "pid"], "left")
-         .join(lost, ["session", "round", "pid"], "left")
-         .join(drops, ["session", "pid"], "left"))
-    g = g.withColumn("_chg", F.coalesce("delta", F.lit(0)) - F.coalesce("lost", F.lit(0)))
+    g = grid.join(deg0, ["session", "pid"], "left").join(delta, ["session", "round", "pid"], "left")
     w = Window.partitionBy("session", "pid").orderBy("round").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce("initial_degree", F.lit(0)) + F.coalesce(F.sum("_chg").over(w), F.lit(0))
-    # after the dropout round the count restarts from 0 and only later changes count
-    after = F.coalesce(F.sum(F.when(F.col("round") > F.col("dropout_round"), F.col("_chg"))).over(w), F.lit(0))
-    value = F.when(F.col("dropout_round").isNotNull() & (F.col("round") > F.col("dropout_round")), after).otherwise(before)
+    value = F.coalesce("initial_degree", F.lit(0)) + F.coalesce(F.sum("delta").over(w), F.lit(0))
     return g.select("session", F.col("round").cast("int"), "pid", value.cast("long").alias("num_neighbors"))
 
 
@@ -588,5 +597,7 @@ def run_cooperation_table(spark, data_dir):
     return cooperation_table(_log(spark, data_dir), read_table(spark, data_dir, "crosswalk"))
 
 
-def run_rewire_table(spark, data_dir):
-    return rewire_table(_log(spark, data_dir), read_table(spark, data_dir, "crosswalk"))
+def run_rewire_table(spark, data_dir, out_dir=None):
+    """Build the dyad table and write it in order of session, round and pair."""
+    table = rewire_table(_log(spark, data_dir), read_table(spark, data_dir, "crosswalk"))
+    return write_and_read(table, out_dir or new_output_dir(spark, "game1-rewire"), ["session", "round", "playerid", "alterid"])

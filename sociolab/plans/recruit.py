@@ -19,6 +19,7 @@ from sociolab.operators.ranks import positions, positions_within, seeded_key
 from sociolab.plans.identity import crosswalk_pairs
 from sociolab.plans.ledger import starters
 from sociolab.sources.logs import game_rows, read_log
+from sociolab.session import new_output_dir
 from sociolab.sources.tables import read_table
 
 DEFAULT_SEED = 20170815
@@ -64,8 +65,8 @@ def invitation_eligibility(invitations: DataFrame, crosswalk: DataFrame, log: Da
 def write_eligibility(eligibility: DataFrame, path: str, criterion: str = "loose") -> None:
     """The updated eligibility file for one criterion, one row per invited person."""
     col = {"loose": "eligible_loose", "strict": "eligible_strict"}[criterion]
-    eligibility.select("panel_id", "contact_ok", "signups", "experiments", F.col(col).alias("eligibility")).write.mode(
-        "overwrite").option("header", True).csv(path)
+    eligibility.select("panel_id", "contact_ok", "signups", "experiments", F.col(col).alias("eligibility")).write.option(
+        "header", True).csv(path)
 
 
 def suppressed_contact_list(invitations: DataFrame, crosswalk: DataFrame, log: DataFrame, nonstarts: DataFrame,
@@ -108,9 +109,9 @@ def randomized_invitations(invitations, crosswalk, log, nonstarts, unsubscribes,
 
 def write_arms(arms: DataFrame, out_dir: str, seed: int) -> None:
     """One output per arm plus a record of the seed."""
-    arms.write.mode("overwrite").partitionBy("arm").option("header", True).csv(os.path.join(out_dir, "arms"))
+    arms.write.partitionBy("arm").option("header", True).csv(os.path.join(out_dir, "arms"))
     arms.sparkSession.createDataFrame([(int(seed), json.dumps({"seed": int(seed)}))], "seed long, settings string").coalesce(
-        1).write.mode("overwrite").json(os.path.join(out_dir, "arms_seed"))
+        1).write.json(os.path.join(out_dir, "arms_seed"))
 
 
 def unplayed_contacts(crosswalk: DataFrame, contacts: DataFrame, log: DataFrame) -> DataFrame:
@@ -130,7 +131,7 @@ def clean_phone_list(phones: DataFrame, exclude=()) -> DataFrame:
     p = p.filter(~F.col("p").startswith("999"))
     if exclude:
         p = p.filter(~F.col("p").isin(*[str(e) for e in exclude]))
-    p = p.withColumn("local_phone", F.substring("p", 3, 1_000_000))
+    p = p.withColumn("local_phone", F.expr("substring(p, 3)"))
     p = p.filter(~F.col("local_phone").startswith("02") & F.col("local_phone").rlike(r"^[0-9]{10}$"))
     kept = p.groupBy("local_phone").agg(F.min("respondent_number").alias("respondent_number"))
     ranked = positions(kept, [F.col("respondent_number")], "new_id")
@@ -190,8 +191,11 @@ def run_play_counts(spark, data_dir):
     return play_counts(read_log(spark, data_dir))
 
 
-def run_invitation_eligibility(spark, data_dir):
-    return invitation_eligibility(**_recruit_inputs(spark, data_dir))
+def run_invitation_eligibility(spark, data_dir, out_dir=None):
+    """Decide eligibility and write the file of the loose criterion."""
+    eligibility = invitation_eligibility(**_recruit_inputs(spark, data_dir)).cache()
+    write_eligibility(eligibility, out_dir or new_output_dir(spark, "eligibility"))
+    return eligibility
 
 
 def run_suppressed_contact_list(spark, data_dir):
@@ -199,10 +203,13 @@ def run_suppressed_contact_list(spark, data_dir):
                                    unsubscribes=read_table(spark, data_dir, "unsubscribes"))
 
 
-def run_randomized_invitations(spark, data_dir):
-    return randomized_invitations(**_recruit_inputs(spark, data_dir),
+def run_randomized_invitations(spark, data_dir, out_dir=None):
+    """Draw the arms and write one output per arm with the seed."""
+    arms = randomized_invitations(**_recruit_inputs(spark, data_dir),
                                   unsubscribes=read_table(spark, data_dir, "unsubscribes"),
-                                  contacts=read_table(spark, data_dir, "contacts"))
+                                  contacts=read_table(spark, data_dir, "contacts")).cache()
+    write_arms(arms, out_dir or new_output_dir(spark, "invitations"), DEFAULT_SEED)
+    return arms
 
 
 def run_unplayed_contacts(spark, data_dir):

@@ -15,8 +15,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sociolab.functions.columns import SURVEY_TIME_FORMAT, parse_ts
+from sociolab.functions.columns import SURVEY_TIME_FORMAT, parse_ts, title_case
+from sociolab.operators.relational import recode
 from sociolab.operators.stats import t_two_sided_p
+from sociolab.session import new_output_dir
 from sociolab.sources.tables import read_table
 
 # Reversed 7-point item x becomes 8 - x.
@@ -88,10 +90,10 @@ def write_scored_survey(survey: DataFrame, dictionary: DataFrame, path: str) ->
     """The scored table with item columns renamed to their descriptive names."""
     names = {r.label: r.verbose for r in dictionary.select("label", "verbose").collect()}
     s = survey.distinct()
-    items = [c for c in s.columns if c in names]
+    items = [c for c in s.columns if c in names and c not in ("response_id", "external_data_reference")]
     out = s.select("response_id", F.col("external_data_reference").alias("panel_id"),
                    *[F.col(c).alias(names[c]) for c in items], *scale_columns())
-    out.write.mode("overwrite").parquet(path)
+    out.write.parquet(path)
 
 
 def valid_responses(survey: DataFrame, window_start=None, window_end=None, id_edits: DataFrame | None = None) -> DataFrame:
@@ -160,17 +162,22 @@ def correlation_matrix(df: DataFrame, columns=tuple(SCALES)) -> DataFrame:
     return df.sparkSession.createDataFrame(out, "x string, y string, n long, r double, p double")
 
 
+# Answers to the consent question and their codes.
+CONSENT_CODES = {"I agree": 1, "I do not agree": 0}
+
+
 def harmonize_waves(complete: DataFrame, partial: DataFrame, dictionary: DataFrame | None = None) -> DataFrame:
     """Stack complete and partial exports into one schema with a ``wave`` tag.
 
-    Item columns are renamed from the dictionary, names are trimmed and
-    title-cased, and columns missing from one export are padded with nulls.
+    Item columns are renamed from the dictionary, the consent answer is recoded to 1
+    or 0, names are trimmed and title-cased, and columns missing from one export are
+    padded with nulls.
     """
-    from sociolab.functions.columns import title_case
 
     def prep(df, wave):
         df = df.withColumn("recipient_first_name", title_case("recipient_first_name")).withColumn(
             "recipient_last_name", title_case("recipient_last_name")).withColumn("wave", F.lit(wave))
+        df = recode(df, "^q3_consent$", CONSENT_CODES)
         if dictionary is not None:
             names = {r.label: r.verbose for r in dictionary.select("label", "verbose").collect()}
             df = df.select(*[F.col(c).alias(names.get(c, c)) for c in df.columns])
@@ -180,10 +187,10 @@ def harmonize_waves(complete: DataFrame, partial: DataFrame, dictionary: DataFra
 
 
 def split_waves(survey: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Complete (finished) and partial exports of one survey table; the partial export has no end items."""
+    """Complete (finished) and partial exports of one survey table, with all their columns."""
     s = survey.distinct()
     complete = s.filter(F.col("finished") == 1)
-    partial = s.filter(F.col("finished") != 1).drop("q39_completion", "end_date")
+    partial = s.filter(F.coalesce(F.col("finished") != 1, F.lit(True)))
     return complete, partial
 
 
@@ -212,8 +219,11 @@ def run_valid_responses(spark, data_dir):
     return valid_responses(read_table(spark, data_dir, "survey_responses"))
 
 
-def run_survey_scoring_table(spark, data_dir):
-    return survey_scoring_table(read_table(spark, data_dir, "survey_responses"))
+def run_survey_scoring_table(spark, data_dir, out_dir=None):
+    """Score the survey and write the table with descriptive item names."""
+    survey = read_table(spark, data_dir, "survey_responses")
+    write_scored_survey(survey, read_table(spark, data_dir, "item_dictionary"), out_dir or new_output_dir(spark, "scored-survey"))
+    return survey_scoring_table(survey)
 
 
 def run_panel_tenure(spark, data_dir):
@@ -221,7 +231,7 @@ def run_panel_tenure(spark, data_dir):
 
 
 def run_correlation_matrix(spark, data_dir):
-    return correlation_matrix(run_survey_scoring_table(spark, data_dir))
+    return correlation_matrix(survey_scoring_table(read_table(spark, data_dir, "survey_responses")))
 
 
 def run_harmonize_waves(spark, data_dir):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -59,3 +60,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
 
+
+def new_output_dir(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that no earlier run has written to."""
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"

@@ -75,10 +75,16 @@ def write_table(df: DataFrame, path: str, columns: list[str] | None = None,
         df = df.select(*columns)
     if order:
         df = df.orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
         writer.option("header", True).option("nullValue", "").option("emptyValue", "").csv(path)
     else:
         writer.parquet(path)
+
+
+def write_and_read(df: DataFrame, path: str, order: list[str] | None = None) -> DataFrame:
+    """Write a result table (sorted by ``order``) to a new path and return what was written."""
+    write_table(df, path, order=order)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
