@@ -6,13 +6,13 @@ from sociolab.plans.network_game_sql import CONDITIONS, LOG_ROWS
 
 QUIZ_SCORE_SQL = "WITH " + LOG_ROWS + r""",
 quiz AS (
-  SELECT session, id, max(CASE WHEN data_name = 'pid' THEN data_value END) AS pid,
+  SELECT session, id, min(event) AS event, max(CASE WHEN data_name = 'pid' THEN data_value END) AS pid,
          max(CASE WHEN data_name = 'answer' THEN data_value END) AS answer
   FROM log_rows WHERE game = 2 AND regexp_full_match(event, 'q[0-9]+') GROUP BY session, id
 )
 SELECT session, pid, count(*) AS answered,
-       count(*) FILTER (WHERE answer IN ('randomly', 'net_total', 'leave_neighborhood', 'pay_100_gain_100')) AS correct,
-       count(*) FILTER (WHERE answer IN ('randomly', 'net_total', 'leave_neighborhood', 'pay_100_gain_100')) / 4.0 AS quiz_score
+       count(*) FILTER (WHERE event || answer IN ('q1a', 'q2b', 'q3c', 'q4d')) AS correct,
+       count(*) FILTER (WHERE event || answer IN ('q1a', 'q2b', 'q3c', 'q4d')) / 4.0 AS quiz_score
 FROM quiz WHERE pid IS NOT NULL GROUP BY session, pid
 """
 

@@ -19,8 +19,8 @@ from sociolab.sources.tables import read_table
 
 # Start marker event of each game: the last login at or before it counts.
 START_MARKERS = {1: "initStart", 2: "StepStart", 3: "GameStart"}
-# Accepted comprehension-quiz answers of the group game.
-QUIZ_ANSWERS = ("randomly", "net_total", "leave_neighborhood", "pay_100_gain_100")
+# Accepted answer of each comprehension question of the group game, unless a study gives its own.
+QUIZ_ANSWERS = {"q1": "a", "q2": "b", "q3": "c", "q4": "d"}
 # Share of the 56 personality items a respondent must answer not to count as stopped.
 ANSWER_THRESHOLD = 0.9
 PILOT_ANSWER_THRESHOLD = 0.95
@@ -88,16 +88,18 @@ def quiz_events(log: DataFrame) -> DataFrame:
     """Distinct game-2 quiz events (``q`` followed by digits) with a pid."""
     rows = game_rows(log, 2).filter(F.col("event").rlike(r"^q[0-9]+$"))
     ev = pivot_events(rows, ["pid", "answer"])
-    return ev.filter(F.col("pid").isNotNull()).select("session", "id", "pid", "answer")
+    return ev.filter(F.col("pid").isNotNull()).select("session", "id", "event", "pid", "answer")
 
 
-def quiz_score(log: DataFrame, answer_key=QUIZ_ANSWERS) -> DataFrame:
-    """Share of correct quiz answers (out of four) per session and player."""
-    key = list(answer_key)
+def quiz_score(log: DataFrame, answer_key: dict[str, str] = QUIZ_ANSWERS) -> DataFrame:
+    """Share of the four questions answered as ``answer_key`` says, per session and player."""
+    right = F.lit(False)
+    for question, answer in answer_key.items():
+        right = right | F.coalesce((F.col("event") == question) & (F.col("answer") == answer), F.lit(False))
     q = quiz_events(log)
     return q.groupBy("session", "pid").agg(
         F.count(F.lit(1)).alias("answered"),
-        F.count_if(F.col("answer").isin(*key)).alias("correct")).withColumn(
+        F.count_if(right).alias("correct")).withColumn(
         "quiz_score", F.col("correct") / 4.0)
 
 

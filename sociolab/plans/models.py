@@ -256,7 +256,8 @@ def prediction_scoring(log: DataFrame) -> DataFrame:
     scored, b0, b1 = scored_rows(log)
     auc = auc_table(scored, "action", "score", ["split"])
     n = scored.groupBy("split").agg(F.count(F.lit(1)).alias("n"))
-    return n.join(auc, "split", "left").select("split", "n", F.lit(b0).cast("double").alias("intercept"),
+    splits = log.sparkSession.createDataFrame([("train",), ("test",)], "split string")
+    return splits.join(n, "split", "left").join(auc, "split", "left").select("split", F.coalesce("n", F.lit(0)).alias("n"), F.lit(b0).cast("double").alias("intercept"),
                                                F.lit(b1).cast("double").alias("slope_round"), "auc")
 
 
@@ -312,6 +313,51 @@ def delong_test(log: DataFrame) -> DataFrame:
     return log.sparkSession.createDataFrame([row], "auc_train double, auc_test double, statistic double, df double, p double")
 
 
+def paired_delong_test(log: DataFrame) -> DataFrame:
+    """Whether the model of earlier sessions predicts all decisions better than that of later ones.
+
+    Both models score the same decisions, so the variance of the difference takes off
+    twice the covariance of their placements.  Decisions with equal round and condition
+    share their scores and are handled as counts.
+    """
+    rows = prediction_rows(log).join(ng.network_conditions(log).select("session", "fluid_dummy"), "session")
+    names = list(fluid_terms())
+    fits = {s: fit_logit(rows.filter(F.col("split") == s), "action", fluid_terms())[()]
+            if rows.filter(F.col("split") == s).head(1) else None for s in ("train", "test")}
+    total = rows.agg(F.count_if(F.col("action") == 1).alias("m"), F.count_if(F.col("action") == 0).alias("n")).first()
+    m, n = int(total.m), int(total.n)
+    schema = "positives long, negatives long, auc_a double, auc_b double, z double, p double"
+    if not m or not n or any(f is None or f.status != "ok" for f in fits.values()):
+        return log.sparkSession.createDataFrame([(m, n, None, None, None, None)], schema)
+    terms = fluid_terms()
+    scored = rows
+    for name, fit in (("a", fits["train"]), ("b", fits["test"])):
+        scored = scored.withColumn(name, sum((F.lit(float(b)) * terms[t] for b, t in zip(fit.beta, names)), F.lit(0.0)))
+    cells = scored.groupBy("a", "b").agg(F.count_if(F.col("action") == 1).alias("cp"), F.count_if(F.col("action") == 0).alias("cn"))
+    for name in ("a", "b"):
+        counts = score_counts(scored, "action", name)
+        cells = cells.join(counts.select(
+            F.col("score").alias(name), ((F.col("before_neg") + 0.5 * F.col("neg")) / n).alias(f"p{name}"),
+            ((m - F.col("before_pos") - 0.5 * F.col("pos")) / m).alias(f"n{name}")), name)
+
+    def moments(place, count):
+        a, b, c = F.col(place + "a"), F.col(place + "b"), F.col(count)
+        return [F.sum(c * x).alias(f"{place}{i}") for i, x in enumerate((a, b, a * a, b * b, a * b))]
+
+    s = cells.agg(*moments("p", "cp"), *moments("n", "cn")).first()
+    auc_a, auc_b = s.p0 / m, s.p1 / m
+    z = p = None
+    if m > 1 and n > 1:
+        variance = 0.0
+        for place, size in (("p", m), ("n", n)):
+            a, b, aa, bb, ab = (s[f"{place}{i}"] for i in range(5))
+            variance += (aa - a * a / size + bb - b * b / size - 2 * (ab - a * b / size)) / (size - 1) / size
+        if variance > 1e-18:
+            z = (auc_a - auc_b) / math.sqrt(variance)
+            p = normal_two_sided_p(z)
+    return log.sparkSession.createDataFrame([(m, n, auc_a, auc_b, z, p)], schema)
+
+
 def link_scores(panel: DataFrame, conditions: DataFrame, coefficients: dict, scale: str = "link") -> DataFrame:
     """Score decisions with a coefficient table; missing terms count as 0."""
     b = {t: float(coefficients.get(t, 0.0) or 0.0) for t in ("intercept", "round", "fluid_dummy", "fluid_dummy:round")}
@@ -390,3 +436,7 @@ def run_link_scores(spark, data_dir):
 
 def run_cross_score(spark, data_dir):
     return cross_score(read_log(spark, data_dir))
+
+
+def run_paired_delong_test(spark, data_dir):
+    return paired_delong_test(read_log(spark, data_dir))

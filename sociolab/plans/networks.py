@@ -84,7 +84,7 @@ def triangles(edges: DataFrame, deg: DataFrame) -> DataFrame:
     return closed.groupBy("session").agg(F.count(F.lit(1)).alias("triangles"))
 
 
-def diameters(edges: DataFrame, max_hops: int = 10_000, checkpoint_every: int = 3) -> DataFrame:
+def diameters(edges: DataFrame, checkpoint_every: int = 3) -> DataFrame:
     """Largest finite shortest-path length per session, by frontier expansion from every vertex."""
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -96,7 +96,7 @@ def diameters(edges: DataFrame, max_hops: int = 10_000, checkpoint_every: int =
     best = verts.select("session", F.lit(0).alias("hops")).distinct()
     hop = 0
     held = []
-    while hop < max_hops:
+    while True:
         hop += 1
         nxt = (frontier.join(steps, ["session", "dst"]).select("session", "src", F.col("nbr").alias("dst")).distinct()
                .join(visited, ["session", "src", "dst"], "left_anti"))
@@ -250,6 +250,8 @@ def power_centrality(edges: DataFrame, verts: DataFrame, scope: str = "session",
         x = y
         if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"centrality still changes by {change} after {max_blocks * steps_per_block} steps")
     links.unpersist()
     has_edges = edges.select("session").distinct().withColumn("_e", F.lit(True))
     out = x.join(has_edges, "session", "left").withColumn(

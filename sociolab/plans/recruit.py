@@ -153,7 +153,7 @@ def participation_by_arm(arms: DataFrame, crosswalk: DataFrame, log: DataFrame)
 def participation_report(log: DataFrame) -> DataFrame:
     """Started, finished and distinct sessions per game and condition, with per-game totals."""
     from sociolab.plans.group_game import group_conditions
-    from sociolab.plans.network_game import network_conditions, sessions
+    from sociolab.plans.network_game import K_CONDITIONS, network_conditions, sessions
 
     st = starters(log).groupBy("session").agg(F.count(F.lit(1)).alias("started"))
     fs1 = (game_rows(log, 1, ["FinalScore"]).groupBy("session").agg(F.count_distinct("data_name").alias("_finishers")))
@@ -161,7 +161,11 @@ def participation_report(log: DataFrame) -> DataFrame:
            .groupBy("session").agg(F.count_distinct("data_value").alias("_finishers")))
     r2 = (pivot_events(game_rows(log, 1, ["cooperationEvent"]).filter(F.col("data_name") == "round"), ["round"])
           .filter(whole_number("round") == 2).select("session").distinct().withColumn("_r2", F.lit(True)))
-    cond = (network_conditions(log).select("session", "condition")
+    # here the start parameter alone decides, whatever a session is called
+    by_k = F.lit("Other")
+    for value, name in ({1.0: "Random"} | K_CONDITIONS).items():
+        by_k = F.when(F.col("k") == value, name).otherwise(by_k)
+    cond = (network_conditions(log).select("session", by_k.alias("condition"))
             .unionByName(group_conditions(log).select("session", "condition")))
     base = (sessions(log).filter(F.col("game").isin(1, 2, 3)).join(st, "session", "left")
             .join(fs1.unionByName(fs2), "session", "left").join(r2, "session", "left").join(cond, "session", "left"))
