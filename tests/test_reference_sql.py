@@ -54,4 +54,11 @@ CASES = {
 def test_matches_reference_sql(spark, sf001, name):
     job, sql = CASES[name]
     n = assert_same(job(spark, sf001), duck(sf001), sql)
-    assert n >= 0
+    assert n > 0 or name == "identity_conflicts"  # the table has none; see the hand-made case below
+
+
+def test_identity_conflicts_of_both_kinds(spark):
+    links = [("p1", "http://x.example/1"), ("p1", "http://x.example/2"), ("p2", "http://x.example/2"), ("p3", "http://x.example/3"),
+             ("p3", "http://y.example/3")]
+    got = identity.identity_conflicts(spark.createDataFrame(links, "panel_id string, router_url string")).collect()
+    assert {(r["kind"], r["id"]): r["partner_list"] for r in got} == {("panel", "p1"): ["1", "2"], ("platform", "2"): ["p1", "p2"]}
