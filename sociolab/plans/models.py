@@ -120,6 +120,40 @@ def predictor_screen(log: DataFrame, crosswalk: DataFrame, survey: DataFrame) ->
         rows, "predictor string, n long, estimate double, std_error double, z double, p double")
 
 
+def group_predictor_screen(log: DataFrame, crosswalk: DataFrame, survey: DataFrame) -> DataFrame:
+    """Clustered logits of group-game cooperation on each survey scale, age and gender.
+
+    Gender enters as one indicator per value except the first in text order.
+    """
+    from sociolab.plans.group_game import cooperation_table
+
+    latest = (survey.filter(F.col("external_data_reference").isNotNull())
+              .groupBy(F.col("external_data_reference").alias("empanel_id"))
+              .agg(F.max(F.struct("end_date", "response_id", F.col("q12_age").alias("age"), F.col("q11_gender").alias("gender"))).alias("_r"))
+              .select("empanel_id", "_r.response_id", "_r.age", "_r.gender"))
+    rows = (cooperation_table(log, crosswalk).select("session", F.col("playerid").alias("pid"), F.col("decision0d1c").alias("action"), "empanel_id")
+            .filter(F.col("action").isNotNull()).join(latest, "empanel_id").join(survey_scoring_table(survey).drop("panel_id"), "response_id").cache())
+    numeric = [*SCALES, "age"]
+    long = rows.select("session", "pid", "action", F.explode(F.array(*[
+        F.struct(F.lit(s).alias("predictor"), F.col(s).cast("double").alias("x")) for s in numeric])).alias("t")).select(
+        "session", "pid", "action", "t.predictor", "t.x").filter(F.col("x").isNotNull())
+    fits = clustered_logit(long, "action", {"intercept": F.lit(1.0), "x": F.col("x")}, ["predictor"])
+    out = []
+    for s in numeric:
+        fit, cov = fits.get((s,), (None, None))
+        estimate = coef_rows(fit, cov)[1][1:] if fit is not None else (None,) * 4
+        out.append((s, None, fit.n if fit is not None else 0, *estimate))
+    known = rows.filter(F.col("gender").isNotNull())
+    levels = sorted(r[0] for r in known.select("gender").distinct().collect())[1:]
+    if levels:
+        terms = {"intercept": F.lit(1.0)} | {v: (F.col("gender") == v).cast("double") for v in levels}
+        fit, cov = clustered_logit(known, "action", terms)[()]
+        out += [("gender", term, fit.n, *rest) for term, *rest in coef_rows(fit, cov)[1:]]
+    rows.unpersist()
+    return log.sparkSession.createDataFrame(
+        out, "predictor string, level string, n long, estimate double, std_error double, z double, p double")
+
+
 def difi_scores(log: DataFrame) -> DataFrame:
     """Per game-2 session and player: the latest numeric distance scale and the final score."""
     from sociolab.functions.columns import to_number
@@ -440,3 +474,8 @@ def run_cross_score(spark, data_dir):
 
 def run_paired_delong_test(spark, data_dir):
     return paired_delong_test(read_log(spark, data_dir))
+
+
+def run_group_predictor_screen(spark, data_dir):
+    return group_predictor_screen(read_log(spark, data_dir), read_table(spark, data_dir, "crosswalk"),
+                                  read_table(spark, data_dir, "survey_responses"))

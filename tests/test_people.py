@@ -81,3 +81,30 @@ def test_paired_test_equals_placements_row_by_row(spark, sf0001):
         assert abs(got["auc_a"] - places[0][0].mean()) < 1e-6 and abs(got["auc_b"] - places[1][0].mean()) < 1e-6
         if got["z"] is not None:
             assert math.isclose(got["z"], (places[0][0].mean() - places[1][0].mean()) / math.sqrt(variance), rel_tol=1e-4)
+
+
+def test_trait_screen_equals_a_plain_fit_with_clustered_errors(spark, sf001):
+    from sociolab.plans import group_game, survey
+
+    got = {(r["predictor"], r["level"]): r for r in models.run_group_predictor_screen(spark, sf001).collect()}
+    assert {p for p, _ in got} == {*survey.SCALES, "age", "gender"}
+    decisions = group_game.run_cooperation_table(spark, sf001).toPandas()
+    answers = spark.read.parquet(f"{sf001}/survey_responses.parquet").toPandas().sort_values(["end_date", "response_id"])
+    answers = answers.dropna(subset=["external_data_reference"]).drop_duplicates("external_data_reference", keep="last")
+    rows = decisions.merge(answers, left_on="empanel_id", right_on="external_data_reference").dropna(subset=["q12_age", "decision0d1c"])
+    x = np.column_stack([np.ones(len(rows)), rows.q12_age]).astype(float)
+    y, beta = rows.decision0d1c.to_numpy(dtype=float), np.zeros(2)
+    for _ in range(60):
+        p = 1 / (1 + np.exp(-x @ beta))
+        information = (x * (p * (1 - p))[:, None]).T @ x
+        beta += np.linalg.solve(information, x.T @ (y - p))
+    parts, total = x * (y - p)[:, None], np.zeros((2, 2))
+    for keys, sign in ((["session"], 1), (["playerid"], 1), (["session", "playerid"], -1)):
+        groups = rows.groupby(keys, sort=False).ngroup().to_numpy()
+        sums = np.stack([np.bincount(groups, parts[:, i]) for i in (0, 1)], axis=1)
+        total += sign * len(sums) / (len(sums) - 1) * (len(y) - 1) / (len(y) - 2) * sums.T @ sums
+    inverse = np.linalg.inv(information)
+    age = got["age", None]
+    assert age["n"] == len(rows) and abs(age["estimate"] - beta[1]) < 1e-6
+    variance = (inverse @ total @ inverse)[1, 1]
+    assert age["std_error"] is None if variance < 0 else abs(age["std_error"] - math.sqrt(variance)) < 1e-6
