@@ -244,28 +244,35 @@ def experiment_funnel(signups: DataFrame, crosswalk: DataFrame, log: DataFrame)
 
 
 def response_funnel_table(survey: DataFrame, crosswalk: DataFrame, signups: DataFrame, panel: DataFrame,
-                          log: DataFrame, variant: str = "main") -> DataFrame:
-    """One row per panel member tracing survey, sign-up, login, training, play, score and drop.
+                          log: DataFrame) -> DataFrame:
+    """Per panel member and variant: survey, sign-up, login, training, play, scores and drop.
 
-    ``variant='pilot'`` uses the pilot's stricter 95% answered threshold.
+    The variants differ in the share of items that a respondent must have answered:
+    90 % in the main study, 95 % in the pilot.  Survey ids match after trimming and
+    without regard to case.
     """
     from sociolab.plans.identity import crosswalk_pairs
+    from sociolab.plans.ledger import timed_score
 
-    threshold = PILOT_ANSWER_THRESHOLD if variant == "pilot" else ANSWER_THRESHOLD
-    sf = survey_funnel(survey, threshold)
-    latest = (survey.distinct().groupBy(F.col("external_data_reference").alias("panel_id"))
-              .agg(F.max(F.struct("end_date", "response_id")).alias("_r")).select("panel_id", F.col("_r.response_id").alias("response_id")))
-    resp = latest.join(sf, "response_id")
+    latest = (survey.groupBy(F.lower(F.trim("external_data_reference")).alias("_id"))
+              .agg(F.max(F.struct("end_date", "response_id")).alias("_r")).select("_id", F.col("_r.response_id").alias("response_id")))
+    resp = latest.join(survey_funnel(survey), "response_id")
     links = crosswalk_pairs(crosswalk)
     ps = player_summary(log)
     per_game = links.join(ps.withColumnRenamed("pid", "platform_id"), "platform_id").groupBy("panel_id").agg(
         *[F.max(F.when(F.col("game") == g, F.col("passed"))).alias(f"passed_exp{g}") for g in (1, 2, 3)],
         *[F.sum(F.when(F.col("game") == g, F.col("nbr_times_played"))).alias(f"plays_exp{g}") for g in (1, 2, 3)],
         *[F.max(F.when(F.col("game") == g, F.col("score"))).alias(f"score_exp{g}") for g in (1, 2)])
+    timed = (links.join(timed_score(log).withColumnRenamed("pid", "platform_id"), "platform_id")
+             .groupBy("panel_id").agg(F.max("score").cast("double").alias("score_exp3")))
     ef = experiment_funnel(signups, crosswalk, log)
-    out = (panel.select("panel_id", "membership_status").join(resp, "panel_id", "left")
-           .join(ef, "panel_id", "left").join(per_game, "panel_id", "left"))
-    return out.withColumn("variant", F.lit(variant))
+    out = (panel.select("panel_id", "membership_status", F.lower(F.trim("panel_id")).alias("_id")).join(resp, "_id", "left").drop("_id")
+           .join(ef, "panel_id", "left").join(per_game, "panel_id", "left").join(timed, "panel_id", "left"))
+    variants = F.array(*[F.struct(F.lit(name).alias("variant"), F.lit(share).alias("least"))
+                         for name, share in (("main", ANSWER_THRESHOLD), ("pilot", PILOT_ANSWER_THRESHOLD))])
+    out = out.withColumn("_v", F.explode(variants))
+    stopped = F.when(F.col("stopped_later").isNotNull(), (F.col("answered_share") < F.col("_v.least")).cast("int"))
+    return out.withColumns({"stopped_later": stopped, "variant": F.col("_v.variant")}).drop("_v")
 
 
 def _log(spark, data_dir):
@@ -328,4 +335,4 @@ def run_experiment_funnel(spark, data_dir):
 def run_response_funnel_table(spark, data_dir):
     args = (read_table(spark, data_dir, "survey_responses"), read_table(spark, data_dir, "crosswalk"),
             read_table(spark, data_dir, "signups"), read_table(spark, data_dir, "panel_members"), _log(spark, data_dir))
-    return response_funnel_table(*args).unionByName(response_funnel_table(*args, variant="pilot"))
+    return response_funnel_table(*args)

@@ -108,3 +108,15 @@ def test_trait_screen_equals_a_plain_fit_with_clustered_errors(spark, sf001):
     assert age["n"] == len(rows) and abs(age["estimate"] - beta[1]) < 1e-6
     variance = (inverse @ total @ inverse)[1, 1]
     assert age["std_error"] is None if variance < 0 else abs(age["std_error"] - math.sqrt(variance)) < 1e-6
+
+
+def test_funnel_variants_and_matched_ids(spark, sf0001):
+    rows = funnel.run_response_funnel_table(spark, sf0001).toPandas()
+    members = spark.read.parquet(f"{sf0001}/panel_members.parquet").toPandas()
+    survey = spark.read.parquet(f"{sf0001}/survey_responses.parquet").toPandas()
+    answered = set(survey.external_data_reference.dropna().str.strip().str.lower())
+    main, pilot = (rows[rows.variant == v].set_index("panel_id") for v in ("main", "pilot"))
+    assert len(main) == len(pilot) == len(members)
+    assert set(main.index[main.response_id.notna()].str.lower()) == {p for p in members.panel_id.str.lower() if p in answered}
+    assert (main.stopped_later.dropna() <= pilot.stopped_later.reindex(main.index).dropna()).all()
+    assert main.score_exp3.notna().any() and main.score_exp3.max() <= 3000
