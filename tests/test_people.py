@@ -120,3 +120,15 @@ def test_funnel_variants_and_matched_ids(spark, sf0001):
     assert set(main.index[main.response_id.notna()].str.lower()) == {p for p in members.panel_id.str.lower() if p in answered}
     assert (main.stopped_later.dropna() <= pilot.stopped_later.reindex(main.index).dropna()).all()
     assert main.score_exp3.notna().any() and main.score_exp3.max() <= 3000
+
+
+def test_posterior_reports_read_the_same_draws(spark, sf001):
+    from sociolab.plans import bayes
+
+    draws = bayes.run_bayes_logit(spark, sf001).toPandas()
+    summary = bayes.run_posterior_summary(spark, sf001).toPandas().set_index(["model", "prior", "term"])
+    coverage = bayes.run_prior_coverage(spark, sf001).toPandas()
+    assert len(draws) and {*coverage.prior} == {"weak", "informative"} == {*draws.prior}
+    means = draws.groupby(["model", "prior", "term"]).value.mean()
+    assert np.allclose(summary["mean"].reindex(means.index), means)
+    assert coverage.draws.sum() == len(draws)
