@@ -7,8 +7,8 @@ grams: equal windows have equal smallest grams.  Consecutive windows with the sa
 smallest gram form a run, about one per 200 bytes of text, and only these runs are
 shuffled.  A run seen twice in full needs no further look.  For grams shared by
 different runs, the bytes around them are fetched, and the suffixes that start in
-them are merge-sorted by the polynomial hash of their first ``length`` bytes;
-neighbours that are equal there, and in a second independent hash, are repeats.
+them are merge-sorted, with comparisons by prefix hashes and binary search;
+neighbours that agree in ``length`` bytes are repeats, once their bytes are compared.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sociolab.llm.suffixes import HashedText
 from sociolab.llm.texts import blocks, complete_groups, map_texts, read_table, store
 
 LENGTH = 400
@@ -29,11 +30,11 @@ GRAM = 32
 SEGMENT = 1 << 20
 # Different runs of one gram compared by one task; further ones are shared out by the hash of their windows.
 RUNS_PER_TASK = 10_000
-# Odd multipliers of the two polynomial hashes.
-BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+# Odd multiplier of the polynomial hashes.
+BASE = 0x9E3779B97F4A7C15
 
 
-def window_hashes(data: np.ndarray, length: int, base: int = BASES[0]) -> np.ndarray:
+def window_hashes(data: np.ndarray, length: int, base: int = BASE) -> np.ndarray:
     """Polynomial hash, modulo 2**64, of each window of ``length`` bytes, from hashes of doubled length."""
     count = len(data) - length + 1
     if count <= 0:
@@ -123,30 +124,27 @@ def _repeats(table: pa.Table, length: int):
     """Per run of complete grams: the stretches of its windows that stand at a second place."""
     gram, part, parts = (table.column(c).to_numpy() for c in ("gram", "part", "parts"))
     texts = table.column("content").to_pylist()
-    whole = np.frombuffer(b"".join(texts), dtype=np.uint8)
     sizes = np.array([len(t) for t in texts])
+    begin = np.cumsum(sizes) - sizes
     counts = sizes - length + 1
     owner = np.repeat(np.arange(len(texts)), counts)
-    place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    start = place + (np.cumsum(sizes) - sizes)[owner]
-    mixed = window_hashes(whole, length)[start]
-    mine = mixed % parts[owner].astype(np.uint64) == part[owner].astype(np.uint64)
-    second = window_hashes(whole, length, BASES[1])[start[mine]]
-    owner, place = owner[mine], place[mine]
-    mixed = mixed[mine] ^ gram[owner].view(np.uint64) * np.uint64(BASES[0])
-    order = np.argsort(mixed, kind="stable")
-    same = (np.diff(mixed[order]) == 0) & (np.diff(second[order]) == 0)
-    repeated = np.zeros(len(order), dtype=bool)
-    repeated[order[1:][same]] = repeated[order[:-1][same]] = True
-    owner, place = owner[repeated], place[repeated]
-    if len(owner):
-        new = np.concatenate([[True], (np.diff(owner) != 0) | (np.diff(place) != 1)])
+    starts = np.arange(len(owner)) + np.repeat(begin - np.cumsum(counts) + counts, counts)
+    whole, found, base = b"".join(texts), None, BASE
+    while found is None:  # another base after a collision
+        hashed = HashedText(whole, length, base)
+        mine = np.flatnonzero(window_hashes(hashed.data, length)[starts] % parts[owner].astype(np.uint64) == part[owner].astype(np.uint64))
+        # equal windows have the same smallest gram and begin alike
+        bucket = hashed.hash(starts[mine], GRAM) ^ gram[owner[mine]].view(np.uint64)
+        found, base = hashed.repeats(starts[mine], bucket), base + 2
+    if len(found):
+        owner = np.searchsorted(begin, found, side="right") - 1
+        new = np.append(True, (np.diff(owner) != 0) | (np.diff(found) != 1))
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(owner)) - 1
         rows = owner[first]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(gram[rows]), table.column("bytes").combine_chunks().take(pa.array(rows)), pa.array(place[first]), pa.array(place[last])],
-            names=["gram", "bytes", "from", "to"])
+            [pa.array(gram[rows]), table.column("bytes").combine_chunks().take(pa.array(rows)), pa.array(found[first] - begin[rows]),
+             pa.array(found[last] - begin[rows])], names=["gram", "bytes", "from", "to"])
 
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH, text: str = "text",
