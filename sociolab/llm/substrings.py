@@ -9,6 +9,8 @@ shuffled.  A run seen twice in full needs no further look.  For grams shared by
 different runs, the bytes around them are fetched, and the suffixes that start in
 them are merge-sorted, with comparisons by prefix hashes and binary search;
 neighbours that agree in ``length`` bytes are repeats, once their bytes are compared.
+A gram around which very many different texts stand, such as the edge of a common
+passage, would not fit in one task: its windows are counted by a 128-bit hash.
 """
 
 from __future__ import annotations
@@ -28,10 +30,11 @@ from sociolab.llm.texts import blocks, complete_groups, map_texts, read_table, s
 LENGTH = 400
 GRAM = 32
 SEGMENT = 1 << 20
-# Different runs of one gram compared by one task; further ones are shared out by the hash of their windows.
-RUNS_PER_TASK = 10_000
-# Odd multiplier of the polynomial hashes.
+# Different runs of one gram that one task sorts; the windows of more frequent grams are counted by Spark instead.
+RUNS_PER_TASK = 4_000
+# Odd multipliers of the polynomial hashes.
 BASE = 0x9E3779B97F4A7C15
+SECOND_BASE = 0xC2B2AE3D27D4EB4F
 
 
 def window_hashes(data: np.ndarray, length: int, base: int = BASE) -> np.ndarray:
@@ -120,22 +123,27 @@ def list_runs(texts: DataFrame, length: int, text: str) -> DataFrame:
     return map_texts(texts, make, [field], text).select("digest", F.inline("_runs"))
 
 
-def _repeats(table: pa.Table, length: int):
-    """Per run of complete grams: the stretches of its windows that stand at a second place."""
-    gram, part, parts = (table.column(c).to_numpy() for c in ("gram", "part", "parts"))
+def _windows(table: pa.Table, length: int) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """Contents of runs one after another, where each begins, and run and place of every window."""
     texts = table.column("content").to_pylist()
     sizes = np.array([len(t) for t in texts])
     begin = np.cumsum(sizes) - sizes
     counts = sizes - length + 1
     owner = np.repeat(np.arange(len(texts)), counts)
     starts = np.arange(len(owner)) + np.repeat(begin - np.cumsum(counts) + counts, counts)
-    whole, found, base = b"".join(texts), None, BASE
+    return b"".join(texts), begin, owner, starts
+
+
+def _stretches(table: pa.Table, length: int):
+    """Per run of complete grams: the stretches of its windows that stand at a second place."""
+    gram = table.column("gram").to_numpy()
+    whole, begin, owner, starts = _windows(table, length)
+    found, base = None, BASE
     while found is None:  # another base after a collision
         hashed = HashedText(whole, length, base)
-        mine = np.flatnonzero(window_hashes(hashed.data, length)[starts] % parts[owner].astype(np.uint64) == part[owner].astype(np.uint64))
         # equal windows have the same smallest gram and begin alike
-        bucket = hashed.hash(starts[mine], GRAM) ^ gram[owner[mine]].view(np.uint64)
-        found, base = hashed.repeats(starts[mine], bucket), base + 2
+        bucket = hashed.hash(starts, GRAM) ^ gram[owner].view(np.uint64)
+        found, base = hashed.repeats(starts, bucket), base + 2
     if len(found):
         owner = np.searchsorted(begin, found, side="right") - 1
         new = np.append(True, (np.diff(owner) != 0) | (np.diff(found) != 1))
@@ -147,6 +155,15 @@ def _repeats(table: pa.Table, length: int):
              pa.array(found[last] - begin[rows])], names=["gram", "bytes", "from", "to"])
 
 
+def _hash_windows(table: pa.Table, length: int) -> pa.RecordBatch:
+    """One row per window of the runs, with two independent hashes of its bytes."""
+    whole, begin, owner, starts = _windows(table, length)
+    data = np.frombuffer(whole, dtype=np.uint8)
+    hashes = [pa.array(window_hashes(data, length, base)[starts].view(np.int64)) for base in (BASE, SECOND_BASE)]
+    keys = [table.column(c).combine_chunks().take(pa.array(owner)) for c in ("gram", "bytes")]
+    return pa.RecordBatch.from_arrays([*keys, pa.array(starts - begin[owner]), *hashes], names=["gram", "bytes", "from", "h1", "h2"])
+
+
 def repeated_spans(texts: DataFrame, length: int = LENGTH, text: str = "text",
                    runs_per_task: int = RUNS_PER_TASK) -> DataFrame:
     """``digest`` and ``spans`` (start, end in bytes, may overlap) of the texts with repeated strings.
@@ -160,20 +177,31 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, text: str = "text",
     seen = runs.groupBy("gram", "bytes").agg(
         F.count("*").alias("times"), F.max("own").alias("own"), F.min(F.struct("digest", "first", "last")).alias("at"))
     grams = (seen.groupBy("gram").agg(F.count("*").alias("runs"), F.max("own").alias("own"))
-             .where("runs > 1 or own").select("gram", F.ceil(F.col("runs") / runs_per_task).alias("parts")))
-    wanted = (seen.join(grams, "gram").groupBy("at.digest")
-              .agg(F.collect_list(F.struct("gram", "bytes", "parts", "at.first", "at.last")).alias("_wanted")))
-    content = texts.groupBy("digest").agg(F.first(text).alias("_text")).join(wanted, "digest").select(F.inline(F.expr(
-        f"transform(_wanted, w -> struct(w.gram, w.bytes, w.parts, substring(cast(_text as binary), "
-        f"cast(w.first + 1 as int), cast(w.last - w.first + {length} as int)) as content))")))
-    shared = content.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+             .where("runs > 1 or own").select("gram", (F.col("runs") > runs_per_task).alias("frequent")))
+    wanted = store(seen.join(grams, "gram").select("at.digest", "frequent", F.struct("gram", "bytes", "at.first", "at.last").alias("run")))
+    whole_texts = texts.groupBy("digest").agg(F.first(text).alias("_text"))
+
+    def contents(runs: DataFrame) -> DataFrame:
+        listed = runs.groupBy("digest").agg(F.collect_list("run").alias("_wanted"))
+        return whole_texts.join(listed, "digest").select(F.inline(F.expr(
+            f"transform(_wanted, w -> struct(w.gram, w.bytes, substring(cast(_text as binary), "
+            f"cast(w.first + 1 as int), cast(w.last - w.first + {length} as int)) as content))")))
 
     def compare(batches):
-        for table in complete_groups(batches, ["gram", "part"], rows=2_000):
-            yield from _repeats(table, length)
+        for table in complete_groups(batches, ["gram"], rows=2_000):
+            yield from _stretches(table, length)
+
+    def spread(batches):
+        for batch in batches:
+            for begin in range(0, batch.num_rows, 1_000):
+                yield _hash_windows(pa.Table.from_batches([batch.slice(begin, 1_000)]), length)
 
-    partial = (shared.repartition("gram", "part").sortWithinPartitions("gram", "part")
+    partial = (contents(wanted.where("not frequent")).repartition("gram").sortWithinPartitions("gram")
                .mapInArrow(compare, "gram long, bytes long, from long, to long"))
+    if not wanted.where("frequent").isEmpty():
+        windows = store(contents(wanted.where("frequent")).mapInArrow(spread, "gram long, bytes long, from long, h1 long, h2 long"))
+        common = windows.groupBy("h1", "h2").agg(F.count("*").alias("_n")).where("_n > 1").select("h1", "h2")
+        partial = partial.unionByName(windows.join(common, ["h1", "h2"]).select("gram", "bytes", "from", F.col("from").alias("to")))
     whole = seen.where("times > 1").select("gram", "bytes", F.lit(0).cast("long").alias("from"),
                                            (F.col("at.last") - F.col("at.first")).alias("to"))
     found = partial.unionByName(whole).groupBy("gram", "bytes").agg(F.collect_list(F.struct("from", "to")).alias("_found"))

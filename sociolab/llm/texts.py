@@ -87,9 +87,7 @@ def complete_groups(batches: Iterable[pa.RecordBatch], keys: list[str], rows: in
     Each table has all rows of its groups, and at least ``rows`` rows unless it is the last.
     """
     waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in (b.slice(i, rows or b.num_rows) for b in batches for i in range(0, b.num_rows, rows or b.num_rows or 1)):
         waiting.append(batch)
         table = pa.Table.from_batches(waiting)
         if table.num_rows <= rows:
