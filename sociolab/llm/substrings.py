@@ -198,10 +198,10 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, text: str = "text",
 
     partial = (contents(wanted.where("not frequent")).repartition("gram").sortWithinPartitions("gram")
                .mapInArrow(compare, "gram long, bytes long, from long, to long"))
-    if not wanted.where("frequent").isEmpty():
-        windows = store(contents(wanted.where("frequent")).mapInArrow(spread, "gram long, bytes long, from long, h1 long, h2 long"))
-        common = windows.groupBy("h1", "h2").agg(F.count("*").alias("_n")).where("_n > 1").select("h1", "h2")
-        partial = partial.unionByName(windows.join(common, ["h1", "h2"]).select("gram", "bytes", "from", F.col("from").alias("to")))
+    # part of the same plan, so that the texts are shuffled once for all branches
+    windows = contents(wanted.where("frequent")).mapInArrow(spread, "gram long, bytes long, from long, h1 long, h2 long")
+    common = windows.groupBy("h1", "h2").agg(F.count("*").alias("_n")).where("_n > 1").select("h1", "h2")
+    partial = partial.unionByName(windows.join(common, ["h1", "h2"]).select("gram", "bytes", "from", F.col("from").alias("to")))
     whole = seen.where("times > 1").select("gram", "bytes", F.lit(0).cast("long").alias("from"),
                                            (F.col("at.last") - F.col("at.first")).alias("to"))
     found = partial.unionByName(whole).groupBy("gram", "bytes").agg(F.collect_list(F.struct("from", "to")).alias("_found"))
