@@ -8,7 +8,6 @@ article text, such as menus, forms and scripts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -28,25 +27,33 @@ BROADCAST_SUBTREES = 50_000
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub "
                    "sup time tt u var wbr img input script style template noscript".split())
-DROPPED = frozenset("head title script style noscript template nav footer aside form button select textarea iframe object svg canvas "
+DROPPED = frozenset("head title script style noscript template nav footer aside button select textarea iframe object svg canvas "
                     "menu dialog audio video".split())
-# Words in an element's class or id that mark it as no part of the article.
-MARKS = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
-                  "menu nav navbar navigation newsletter notice popup promo related respond share sharing sidebar social sponsored "
-                  "subscribe widget".split())
+# Names in an element's class, id or role that mark it as no part of the article; they count only as whole names.
+COMMENTS = frozenset("comment comments comment-list comments-area comments-section disqus disqus-thread respond".split())
+MARKS = COMMENTS | frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs consent cookie cookies cookie-banner "
+                             "cookie-consent cookie-notice footer site-footer menu main-menu nav-menu nav main-nav site-nav navbar navigation "
+                             "newsletter newsletter-signup notice popup promo related related-posts share share-buttons sharing sidebar "
+                             "social social-share sponsored subscribe widget".split())
+# These hold the article, whatever their names say about the rest of the page.
+HOLDERS = frozenset("html body main article".split())
+# If less than this share of the text is outside marked elements, they are the page's content and stay.
+MIN_REST_PERCENT = 5
 # A new block element ends an open paragraph; these end an open element of the same kind.
 SIBLINGS = frozenset("li dt dd tr td th option p".split())
 
 
 class Element:
-    __slots__ = ("tag", "marked", "children")
+    __slots__ = ("tag", "names", "children", "inside", "size")
 
-    def __init__(self, tag: str, marked: bool = False):
-        self.tag, self.marked, self.children = tag, marked, []
+    def __init__(self, tag: str, names: frozenset[str] = frozenset(), inside: bool = False):
+        self.tag, self.names, self.children = tag, names, []
+        self.inside = inside  # within an article or main element
+        self.size = 0
 
 
 class PageParser(HTMLParser):
-    """Builds the element tree; unclosed elements end with their parent."""
+    """Builds the element tree without dropped elements; unclosed elements end with their parent."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -62,9 +69,13 @@ class PageParser(HTMLParser):
                     break
                 if self.open[i].tag not in INLINE:
                     break
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower().replace("-", " ").replace("_", " ")
-        element = Element(tag, bool(names) and not MARKS.isdisjoint(names.split()))
-        self.open[-1].children.append(element)
+        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower().replace("_", "-")
+        parent = self.open[-1]
+        element = Element(tag, MARKS.intersection(names.split()), parent.inside or parent.tag in ("article", "main"))
+        if tag in DROPPED:
+            parent.children.append("" if tag in ("script", "style", "template") else " ")
+        else:
+            parent.children.append(element)
         if tag not in VOID:
             self.open.append(element)
 
@@ -83,33 +94,63 @@ class PageParser(HTMLParser):
         self.open[-1].children.append(data)
 
 
+def elements(root: Element) -> list[Element]:
+    """Every element before its children, however deep."""
+    found = [root]
+    for element in found:
+        found.extend(c for c in element.children if isinstance(c, Element))
+    return found
+
+
+def measure(root: Element, without: frozenset[int] | set[int] = frozenset()) -> None:
+    """Set each element's ``size``, the characters of its text less the elements ``without``."""
+    for element in reversed(elements(root)):
+        element.size = 0 if id(element) in without else sum(len(c.strip()) if isinstance(c, str) else c.size for c in element.children)
+
+
+def remove_marked(root: Element) -> None:
+    """Delete forms, page headers and elements marked as no part of the article.
+
+    One that holds most of the page's text wraps the article and stays, unless it has the
+    comments, which may be longer than the article.
+    """
+    measure(root)
+    found, rest, stack = [], root.size, [root]
+    while stack:
+        parent = stack.pop()
+        for i, c in enumerate(parent.children):
+            if isinstance(c, str):
+                continue
+            marked = c.tag not in HOLDERS and (c.names or c.tag == "form" or (c.tag == "header" and not c.inside))
+            if marked and (2 * c.size <= root.size or not COMMENTS.isdisjoint(c.names)):
+                found.append((parent, i))
+                rest -= c.size
+            else:
+                stack.append(c)
+    if 100 * rest >= MIN_REST_PERCENT * root.size:
+        for parent, i in found:
+            parent.children[i] = " "
+
+
 def parse_page(html: str) -> Element:
+    """The element tree without what is never article text."""
     parser = PageParser()
     parser.feed(html)
     parser.close()
+    remove_marked(parser.root)
     return parser.root
 
 
-def walk(root: Element) -> Iterator[tuple[Element, bool]]:
-    """Every element before its children (True) and after them (False), however deep."""
-    stack = [(root, True)]
-    while stack:
-        element, enter = stack.pop()
-        yield element, enter
-        if enter:
-            stack.append((element, False))
-            stack.extend((c, True) for c in reversed(element.children) if isinstance(c, Element))
-
-
 def articles(root: Element) -> list[Element]:
-    """The outermost article elements, or else the main ones."""
+    """The outermost article elements, or else the main ones, in their order."""
     for tag in ("article", "main"):
-        found, depth = [], 0
-        for element, enter in walk(root):
-            if element.tag == tag and not (enter and element.marked):
-                if enter and not depth:
-                    found.append(element)
-                depth = max(0, depth + (1 if enter else -1))
+        found, stack = [], [root]
+        while stack:
+            element = stack.pop()
+            if element.tag == tag:
+                found.append(element)
+            else:
+                stack.extend(c for c in reversed(element.children) if isinstance(c, Element))
         if found:
             return found
     return []
@@ -118,11 +159,10 @@ def articles(root: Element) -> list[Element]:
 def subtree_hashes(root: Element) -> dict[int, int]:
     """Hash of tags and text of each element, by its identity."""
     hashes: dict[int, int] = {}
-    for element, enter in walk(root):
-        if not enter:
-            parts = [" ".join(c.split()) if isinstance(c, str) else f"<{hashes[id(c)]}>" for c in element.children]
-            value = xxhash.xxh3_64_intdigest("\0".join([element.tag, *filter(None, parts)]).encode("utf-8", "replace"))
-            hashes[id(element)] = value - (1 << 63)
+    for element in reversed(elements(root)):
+        parts = [" ".join(c.split()) if isinstance(c, str) else f"<{hashes[id(c)]}>" for c in element.children]
+        value = xxhash.xxh3_64_intdigest("\0".join([element.tag, *filter(None, parts)]).encode("utf-8", "replace"))
+        hashes[id(element)] = value - (1 << 63)
     return hashes
 
 
@@ -131,16 +171,14 @@ def main_text(root: Element, template: frozenset[int] = frozenset()) -> str:
     kept = articles(root)
     hashes = subtree_hashes(root) if template and not kept else {}
     parts: list[str] = []
-    for top in kept or [root]:
-        stack: list = [top]
-        while stack:
-            item = stack.pop()
-            if isinstance(item, str):
-                parts.append(item)
-                continue
-            if item.tag in DROPPED or item.marked or hashes.get(id(item)) in template or (item.tag == "header" and not kept):
-                parts.append("" if item.tag in ("script", "style", "template") else " ")
-                continue
+    stack: list = list(reversed(kept or [root]))
+    while stack:
+        item = stack.pop()
+        if isinstance(item, str):
+            parts.append(item)
+        elif hashes.get(id(item)) in template:
+            parts.append(" ")
+        else:
             gap = [] if item.tag in INLINE else [" "]
             stack.extend([*gap, *reversed(item.children), *gap])
     return " ".join("".join(parts).split())
@@ -152,14 +190,9 @@ def template_candidates(html: str) -> list[int]:
     root = parse_page(html)
     if articles(root):
         return []
-    sizes: dict[int, int] = {}
-    elements = []
-    for element, enter in walk(root):
-        if not enter:
-            sizes[id(element)] = sum(len(c.strip()) if isinstance(c, str) else sizes[id(c)] for c in element.children)
-            elements.append(element)
+    measure(root)
     hashes = subtree_hashes(root)
-    return list({hashes[id(e)] for e in elements if 0 < 2 * sizes[id(e)] < sizes[id(root)]})
+    return list({hashes[id(e)] for e in elements(root) if 0 < 2 * e.size < root.size})
 
 
 def site_templates(pages: DataFrame, html: str = "html") -> DataFrame:

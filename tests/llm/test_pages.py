@@ -32,3 +32,15 @@ def test_site_templates_go(spark):
                 if i < 200 else "Fish & chips Bolder text next Second one <3" if i == 202 else "")
         assert r["text"] == want and r["n_chars"] == len(want)
     assert extract_text(frame.limit(0)).count() == 0
+
+
+def test_names_and_forms_around_the_article_keep_it():
+    story = "<p>The whole story is told here, from its beginning to its end.</p>"
+    told = "The whole story is told here, from its beginning to its end."
+    for page in (f'<body class="has-sidebar">{story}', f'<body class="sidebar">{story}', f"<body><form>{story}<nav>Menu</nav></form>",
+                 f'<article class="post has-comments">{story}</article>', f'<main id="comments">{story}</main>',
+                 f'<div class="widget">{story}</div><div class="ad">Buy</div>', f'<div class="no-ads">{story}</div>',
+                 f'{story}<div class="big comments">{"<p>I disagree with all of it</p>" * 9}</div>'):
+        assert main_text(parse_page(page)) == told
+    posts = '<div class="comment"><p>One of many posts</p></div>' * 3
+    assert main_text(parse_page(posts)) == " ".join(["One of many posts"] * 3)
