@@ -1,13 +1,14 @@
 """Main text of web pages, without what a site repeats from page to page.
 
-A page becomes a tree of elements.  Each subtree outside the marked article gets a
-hash of its tags and text; Spark counts the hashes per host, and subtrees that recur
-on many pages of their host are deleted, together with elements that are never
-article text, such as menus, forms and scripts.
+A page becomes a tree of elements, without those that are never article text, such as
+menus, forms and scripts.  Each subtree gets a hash of its tags and text; Spark counts
+the hashes per host, and subtrees that recur on many pages of their host are deleted.
+What the page marks as its article is then taken if it holds most of the text left.
 """
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -21,6 +22,8 @@ from sociolab.session import ensure_checkpoint_dir
 # A subtree is part of the template if at least so many pages of the host, and this share of them, have it.
 MIN_PAGES = 5
 MIN_PERCENT = 10
+# Shorter texts recur by chance, such as a heading; within an article they always stay.
+LONG_CHARS = 25
 # Templates are sent to every task up to this many subtrees; beyond it the pages are joined by host.
 BROADCAST_SUBTREES = 50_000
 
@@ -39,6 +42,9 @@ MARKS = COMMENTS | frozenset("ad ads advert advertisement adverts banner breadcr
 HOLDERS = frozenset("html body main article".split())
 # If less than this share of the text is outside marked elements, they are the page's content and stay.
 MIN_REST_PERCENT = 5
+# Beside an article or main element, a marked one counts as the article only above this length and ten times the other's.
+ADVERT_CHARS = 200
+WORD = re.compile(r"\w")
 # A new block element ends an open paragraph; these end an open element of the same kind.
 SIBLINGS = frozenset("li dt dd tr td th option p".split())
 
@@ -102,32 +108,58 @@ def elements(root: Element) -> list[Element]:
     return found
 
 
-def measure(root: Element, without: frozenset[int] | set[int] = frozenset()) -> None:
-    """Set each element's ``size``, the characters of its text less the elements ``without``."""
+def measure(root: Element) -> None:
+    """Set each element's ``size``, the characters of its text."""
     for element in reversed(elements(root)):
-        element.size = 0 if id(element) in without else sum(len(c.strip()) if isinstance(c, str) else c.size for c in element.children)
+        element.size = sum(len(c.strip()) if isinstance(c, str) else c.size for c in element.children)
+
+
+def wrappers(root: Element) -> set[int]:
+    """Elements that hold most of a measured page and have no real article beside them, by identity."""
+    found, beside, outer, parent = set(), 0, 0, root
+    while parent:
+        if not outer and parent.tag in ("article", "main"):
+            outer = parent.size
+        heavy = None
+        for c in parent.children:
+            if isinstance(c, str):
+                continue
+            if 2 * c.size > root.size:
+                heavy = c
+            else:
+                beside = max([beside, *(e.size for e in elements(c) if e.tag in ("article", "main"))])
+        if heavy:
+            other = max(beside, outer - heavy.size)
+            if other <= 0 or heavy.size > max(10 * other, ADVERT_CHARS):
+                found.add(id(heavy))
+        parent = heavy
+    return found
 
 
 def remove_marked(root: Element) -> None:
     """Delete forms, page headers and elements marked as no part of the article.
 
-    One that holds most of the page's text wraps the article and stays, unless it has the
-    comments, which may be longer than the article.
+    One that holds most of the page's text wraps the article and stays, unless the article
+    is beside it or it has the comments, which may be longer than the article.
     """
     measure(root)
-    found, rest, stack = [], root.size, [root]
+    found, lost, stack, wraps = [], 0, [root], None
     while stack:
         parent = stack.pop()
         for i, c in enumerate(parent.children):
             if isinstance(c, str):
                 continue
             marked = c.tag not in HOLDERS and (c.names or c.tag == "form" or (c.tag == "header" and not c.inside))
-            if marked and (2 * c.size <= root.size or not COMMENTS.isdisjoint(c.names)):
+            if marked and 2 * c.size > root.size and COMMENTS.isdisjoint(c.names):
+                wraps = wrappers(root) if wraps is None else wraps
+                marked = id(c) not in wraps
+            if marked:
                 found.append((parent, i))
-                rest -= c.size
+                lost += c.size
             else:
                 stack.append(c)
-    if 100 * rest >= MIN_REST_PERCENT * root.size:
+    rest = root.size - lost
+    if 100 * rest >= MIN_REST_PERCENT * root.size or (rest and lost < ADVERT_CHARS):
         for parent, i in found:
             parent.children[i] = " "
 
@@ -141,63 +173,102 @@ def parse_page(html: str) -> Element:
     return parser.root
 
 
+def outermost(root: Element, tag: str) -> list[Element]:
+    """The elements of a kind that are in no other of it, in their order."""
+    found, stack = [], [root]
+    while stack:
+        element = stack.pop()
+        if element.tag == tag:
+            found.append(element)
+        else:
+            stack.extend(c for c in reversed(element.children) if isinstance(c, Element))
+    return found
+
+
 def articles(root: Element) -> list[Element]:
-    """The outermost article elements, or else the main ones, in their order."""
+    """The article elements if one of them holds at least half of the measured page, or else the main ones, or else the page."""
     for tag in ("article", "main"):
-        found, stack = [], [root]
-        while stack:
-            element = stack.pop()
-            if element.tag == tag:
-                found.append(element)
-            else:
-                stack.extend(c for c in reversed(element.children) if isinstance(c, Element))
-        if found:
+        found = outermost(root, tag)
+        if found and 2 * max(e.size for e in found) >= root.size:
             return found
-    return []
+    return [root]
 
 
 def subtree_hashes(root: Element) -> dict[int, int]:
-    """Hash of tags and text of each element, by its identity."""
+    """Hash of tags and text of each element of a measured page, by its identity; negative for short texts."""
     hashes: dict[int, int] = {}
     for element in reversed(elements(root)):
         parts = [" ".join(c.split()) if isinstance(c, str) else f"<{hashes[id(c)]}>" for c in element.children]
-        value = xxhash.xxh3_64_intdigest("\0".join([element.tag, *filter(None, parts)]).encode("utf-8", "replace"))
-        hashes[id(element)] = value - (1 << 63)
+        value = xxhash.xxh3_64_intdigest("\0".join([element.tag, *filter(None, parts)]).encode("utf-8", "replace")) >> 1
+        hashes[id(element)] = value if element.size >= LONG_CHARS else ~value
     return hashes
 
 
+def template_parts(root: Element) -> dict[int, int]:
+    """Hashes of the subtrees a site template may consist of, by the element's identity.
+
+    None holds most of the page's text, is a word or link within running text, or is a
+    short text within an article.
+    """
+    measure(root)
+    hashes, running, found = subtree_hashes(root), set(), {}
+    for parent in elements(root):
+        text = id(parent) in running or any(isinstance(c, str) and WORD.search(c) for c in parent.children)
+        for c in parent.children:
+            if isinstance(c, str):
+                continue
+            if text and c.tag in INLINE:
+                running.add(id(c))
+            elif 0 < 2 * c.size < root.size and (hashes[id(c)] >= 0 or not c.inside):
+                found[id(c)] = hashes[id(c)]
+    return found
+
+
+def remove_template(root: Element, template: frozenset[int]) -> None:
+    """Delete the subtrees of the site's template.
+
+    An article that would lose most of its text is itself published on many pages, and stays whole.
+    """
+    recurring = {i for i, value in template_parts(root).items() if value in template}
+    if not recurring:
+        return
+    for article in articles(root):
+        if article is root:
+            continue
+        lost, inner, stack = 0, set(), [article]
+        while stack:
+            element = stack.pop()
+            if id(element) in recurring:
+                lost += element.size
+                inner.update(id(e) for e in elements(element))
+            else:
+                stack.extend(c for c in element.children if isinstance(c, Element))
+        if 2 * lost > article.size and id(article) not in recurring:
+            recurring -= inner
+    for parent in elements(root):
+        parent.children = [" " if id(c) in recurring else c for c in parent.children]
+
+
 def main_text(root: Element, template: frozenset[int] = frozenset()) -> str:
-    """Text of the article, or of the page without one, less deleted subtrees; white space as one space."""
-    kept = articles(root)
-    hashes = subtree_hashes(root) if template and not kept else {}
+    """Text of the article, or of the page without one, less the site's template; white space as one space."""
+    if template:
+        remove_template(root, template)
+    measure(root)
     parts: list[str] = []
-    stack: list = list(reversed(kept or [root]))
+    stack: list = articles(root)[::-1]
     while stack:
         item = stack.pop()
         if isinstance(item, str):
             parts.append(item)
-        elif hashes.get(id(item)) in template:
-            parts.append(" ")
         else:
             gap = [] if item.tag in INLINE else [" "]
             stack.extend([*gap, *reversed(item.children), *gap])
     return " ".join("".join(parts).split())
 
 
-def template_candidates(html: str) -> list[int]:
-    """Hashes of the subtrees a site template may consist of: none of a page that marks its article,
-    and none that holds most of the page's text."""
-    root = parse_page(html)
-    if articles(root):
-        return []
-    measure(root)
-    hashes = subtree_hashes(root)
-    return list({hashes[id(e)] for e in elements(root) if 0 < 2 * e.size < root.size})
-
-
 def site_templates(pages: DataFrame, html: str = "html") -> DataFrame:
     """``host`` and ``subtrees``: hashes that recur on many different pages of the host."""
-    listed = map_texts(pages.select("host", html), lambda: lambda values: [[template_candidates(v) for v in values]],
+    listed = map_texts(pages.select("host", html), lambda: lambda values: [[list(set(template_parts(parse_page(v or "")).values())) for v in values]],
                        [("_subtrees", "array<long>", pa.list_(pa.int64()))], html)
     rows = listed.select("host", F.xxhash64(html).alias("_page"), "_subtrees").where(F.size("_subtrees") > 0).distinct()
     total = rows.groupBy("host").agg(F.count("*").alias("_pages"))

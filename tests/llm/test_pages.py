@@ -42,5 +42,31 @@ def test_names_and_forms_around_the_article_keep_it():
                  f'<div class="widget">{story}</div><div class="ad">Buy</div>', f'<div class="no-ads">{story}</div>',
                  f'{story}<div class="big comments">{"<p>I disagree with all of it</p>" * 9}</div>'):
         assert main_text(parse_page(page)) == told
+    advert = '<div class="ad">An advert that is longer than the article</div>'
+    assert main_text(parse_page(f"{advert}<article>Short news</article>")) == "Short news"
+    assert main_text(parse_page(f'<article>{story}</article><div class="sidebar">{"<p>Other news of today</p>" * 9}</div>')) == told
     posts = '<div class="comment"><p>One of many posts</p></div>' * 3
     assert main_text(parse_page(posts)) == " ".join(["One of many posts"] * 3)
+
+
+def test_story_beside_teasers_marked_as_articles():
+    story = "The whole story is told here, from its beginning to its very end."
+    teasers = "".join(f"<article><p>Teaser {i}</p></article>" for i in range(3))
+    assert main_text(parse_page(f"<div><p>{story}</p></div>{teasers}")) == f"{story} Teaser 0 Teaser 1 Teaser 2"
+    assert main_text(parse_page(f"<p>Aside</p><main><p>{story}</p>{teasers}</main>")) == f"{story} Teaser 0 Teaser 1 Teaser 2"
+
+
+def test_template_within_articles(spark):
+    notice = "Read more stories like this one in our weekly letter."
+    copied = [f"Part {k} of an article that many pages publish in full." for k in range(6)]
+
+    def page(i):
+        own = f"Story {i} is told here with <b>all</b> of its many details, " * 4
+        return f"<body><article><h2>Facts</h2><p>{own}</p><div>{notice}</div></article><article><p>Most read: our guide to the city</p></article>"
+
+    rows = [(i, f"http://a.example.com/{i}", page(i)) for i in range(12)]
+    rows += [(100 + i, f"http://a.example.com/c{i}", f"<article>{''.join(f'<p>{c}</p>' for c in copied)}<p>{i}</p></article>") for i in range(6)]
+    for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
+        i = r["page_id"]
+        own = " ".join([f"Story {i} is told here with all of its many details,"] * 4)
+        assert r["text"] == (f"Facts {own}" if i < 100 else f"{' '.join(copied)} {i - 100}")
