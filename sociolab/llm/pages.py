@@ -22,7 +22,9 @@ from sociolab.session import ensure_checkpoint_dir
 # A subtree is part of the template if at least so many pages of the host, and this share of them, have it.
 MIN_PAGES = 5
 MIN_PERCENT = 10
-# Shorter texts recur by chance, such as a heading; within an article they always stay.
+# On so many pages a long text is no chance, whatever the share: it may belong to one section of a large host.
+MANY_PAGES = 1000
+# Shorter texts recur by chance, such as a heading; they need the share, and within an article they always stay.
 LONG_CHARS = 25
 # Templates are sent to every task up to this many subtrees; beyond it the pages are joined by host.
 BROADCAST_SUBTREES = 50_000
@@ -270,10 +272,12 @@ def site_templates(pages: DataFrame, html: str = "html") -> DataFrame:
     """``host`` and ``subtrees``: hashes that recur on many different pages of the host."""
     listed = map_texts(pages.select("host", html), lambda: lambda values: [[list(set(template_parts(parse_page(v or "")).values())) for v in values]],
                        [("_subtrees", "array<long>", pa.list_(pa.int64()))], html)
-    rows = listed.select("host", F.xxhash64(html).alias("_page"), "_subtrees").where(F.size("_subtrees") > 0).distinct()
+    # stored, as both counts below read it and parsing is most of the work
+    rows = listed.select("host", F.xxhash64(html).alias("_page"), "_subtrees").where(F.size("_subtrees") > 0).distinct().checkpoint()
     total = rows.groupBy("host").agg(F.count("*").alias("_pages"))
     counts = rows.select("host", F.explode("_subtrees").alias("subtree")).groupBy("host", "subtree").agg(F.count("*").alias("_n"))
-    frequent = counts.where(F.col("_n") >= MIN_PAGES).join(total, "host").where(100 * F.col("_n") >= MIN_PERCENT * F.col("_pages"))
+    enough = (100 * F.col("_n") >= MIN_PERCENT * F.col("_pages")) | ((F.col("_n") >= MANY_PAGES) & (F.col("subtree") >= 0))
+    frequent = counts.where(F.col("_n") >= MIN_PAGES).join(total, "host").where(enough)
     return frequent.groupBy("host").agg(F.collect_list("subtree").alias("subtrees"))
 
 

@@ -70,3 +70,11 @@ def test_template_within_articles(spark):
         i = r["page_id"]
         own = " ".join([f"Story {i} is told here with all of its many details,"] * 4)
         assert r["text"] == (f"Facts {own}" if i < 100 else f"{' '.join(copied)} {i - 100}")
+
+
+def test_menu_of_one_section_of_a_large_host(spark):
+    menu = "<div>Scores Tables Fixtures Transfers Players Clubs</div>"
+    rows = [(i, "http://a.example.com/x", f"<body>{menu if i < 1050 else ''}<p>Story {i} is told here at some length, with all its details and more</p>")
+            for i in range(11_000)]
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).where("page_id < 1100").collect()
+    assert {r["text"] for r in got} == {f"Story {i} is told here at some length, with all its details and more" for i in range(1100)}
