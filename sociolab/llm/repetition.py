@@ -20,10 +20,13 @@ from sociolab.llm.texts import blocks, map_texts, read_table
 WINDOW = 5
 MIN_WORDS = 10
 MAX_WINDOW_PERCENT = 20
-# Repeated sequences of at least MIN_REPEAT words may cover this share of a text, and none may be longer than MAX_REPEAT.
+# A text fails if repeated sequences of at least MIN_REPEAT words cover more than this share of it and MIN_COVERED words,
+# or if one is longer than MAX_REPEAT.  Clean prose repeats a sentence now and then: up to 13 words in a row and 26 in
+# all, which can be a fifth of a short text; pasted passages are far longer.
 MIN_REPEAT = 10
-MAX_COVERED_PERCENT = 20
-MAX_REPEAT = 500
+MAX_COVERED_PERCENT = 10
+MIN_COVERED = 100
+MAX_REPEAT = 200
 
 
 def longest_repeats(words: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -125,7 +128,8 @@ def score_repetition(documents: DataFrame, text: str = "text") -> DataFrame:
 
     measured = map_texts(documents, make, [(name, "long", pa.int64()) for name in names], text)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_WINDOW_PERCENT * F.col("n_words"))
-    repetitive = (100 * F.col("n_covered_words") > MAX_COVERED_PERCENT * F.col("n_words")) | (F.col("longest_repeat") > MAX_REPEAT)
+    covered = (F.col("n_covered_words") >= MIN_COVERED) & (100 * F.col("n_covered_words") > MAX_COVERED_PERCENT * F.col("n_words"))
+    repetitive = covered | (F.col("longest_repeat") > MAX_REPEAT)
     return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & ~repetitive)
 
 

@@ -48,3 +48,16 @@ def test_measures_of_odd_rows(spark):
     kept = {r["doc_id"] for r in score_repetition(frame).where("kept").collect()}
     assert {4, len(texts) - 1} <= kept
     assert score_repetition(frame.limit(0)).count() == 0
+
+
+def test_pasted_passages_fail_below_the_window_limit(spark):
+    def text(n_words, *passages):
+        own = n_words - 2 * sum(passages)
+        pasted = " ".join(f"p{k}_{i}" for k, n in enumerate(passages) for i in range(n))
+        return f"{pasted} {' '.join(f'v{i}' for i in range(own))} {pasted}"
+
+    cases = [(text(4000, 350), False), (text(1000, 60), False), (text(9000, 250), False), (text(9000, 150), True), (text(120, 11), True)]
+    frame = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    for row in score_repetition(frame).collect():
+        assert not row["base_failed"]
+        assert row["kept"] == cases[row["doc_id"]][1]
