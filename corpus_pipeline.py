@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sociolab.llm.decontaminate import drop_contaminated
+from sociolab.llm.decontaminate import remove_contamination
 from sociolab.llm.packing import pack_documents
 from sociolab.llm.personal import mask_personal_data, train_field
 from sociolab.llm.quality import score_quality, train_on_tables
@@ -22,6 +22,11 @@ from sociolab.llm.tokens import vocabulary_path
 from sociolab.session import checkpoint_dir
 
 
+def count_chars(docs: DataFrame) -> DataFrame:
+    """Bring the character count, if there is one, up to date with the text."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the classifier accepts."""
     model = train_on_tables(spark, data_dir, docs)
@@ -35,14 +40,13 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without a notable share of benchmark text."""
-    return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
+    """Documents without a notable share of benchmark text, less the benchmark passages they hold."""
+    return count_chars(remove_contamination(docs, read_table(spark, data_dir, "benchmark")))
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with personal data masked and the character count brought up to date."""
-    masked = mask_personal_data(docs, train_field(docs))
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else masked
+    return count_chars(mask_personal_data(docs, train_field(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -231,6 +231,16 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
     return marked.where(~F.col("contaminated")).select("_row.*")
 
 
+def remove_contamination(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """Drop the contaminated documents and cut what else stands in the benchmark out of the others."""
+    text = options.get("text", "text")
+    marked = find_contamination(documents.withColumn("_row", F.struct(*documents.columns)).select("_row", F.col(text)), benchmark, **options)
+    # only texts with a hit travel to Python
+    cut = F.udf(lambda value, spans: None if value is None else cut_words(value, spans), "string")
+    left = F.coalesce(cut(F.when(F.col("n_hit") > 0, F.col(text)), "hit_spans"), F.col(text))
+    return marked.where(~F.col("contaminated")).select("_row.*", left.alias("_left")).withColumn(text, F.col("_left")).drop("_left")
+
+
 def run_benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold passages of which benchmark items, and how much of them."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from sociolab.llm.decontaminate import cut_words, drop_contaminated, find_contamination
+from sociolab.llm.decontaminate import cut_words, drop_contaminated, find_contamination, remove_contamination
 
 
 def plain_words(text):
@@ -52,3 +52,13 @@ def test_clean_documents_stay_whole(spark):
     kept = drop_contaminated(frame, spark.createDataFrame([(1, item)], "item_id long, text string"))
     assert kept.columns == frame.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [2, 3, 4]
+
+
+def test_passages_go_from_the_documents_kept(spark):
+    item = " ".join(f"w{i}" for i in range(20))
+    own = " ".join(f"v{i}" for i in range(300))
+    frame = spark.createDataFrame([(1, f"{own}. {item}! {own}", "a"), (2, "clean text", "b"), (3, None, None), (4, f"{item} x", "c")],
+                                  "doc_id long, text string, n_hit string")
+    left = remove_contamination(frame, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert left.columns == frame.columns
+    assert sorted(map(tuple, left.collect())) == [(1, f"{own}. ! {own}", "a"), (2, "clean text", "b"), (3, None, None)]
