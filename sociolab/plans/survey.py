@@ -44,6 +44,8 @@ CULTURAL_SCALES = {
     "horiz_collectivism": [f"q9_{i}" for i in range(9, 13)],
     "vert_collectivism": [f"q9_{i}" for i in range(13, 17)],
 }
+# All answers that the scales are made of: blocks q6 to q9.
+ITEM_COLUMNS = [f"q{block}_{i}" for block, items in ((6, 10), (7, 16), (8, 14), (9, 16)) for i in range(1, items + 1)]
 SCALES = list(TIPI_SCALES) + ["dominance", "communal"] + list(CULTURAL_SCALES)
 
 
