@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sociolab.functions.columns import file_date
+from sociolab.operators.design import design
 from sociolab.operators.glm import cluster_scores, cluster_vcov, coef_rows, collapse, fit_logit, fit_ols
 from sociolab.operators.ranks import cumulative_sums
 from sociolab.operators.stats import normal_two_sided_p, t_two_sided_p
@@ -144,11 +145,10 @@ def group_predictor_screen(log: DataFrame, crosswalk: DataFrame, survey: DataFra
         estimate = coef_rows(fit, cov)[1][1:] if fit is not None else (None,) * 4
         out.append((s, None, fit.n if fit is not None else 0, *estimate))
     known = rows.filter(F.col("gender").isNotNull())
-    levels = sorted(r[0] for r in known.select("gender").distinct().collect())[1:]
-    if levels:
-        terms = {"intercept": F.lit(1.0)} | {v: (F.col("gender") == v).cast("double") for v in levels}
+    terms = design(known, ["gender"])
+    if len(terms) > 1:
         fit, cov = clustered_logit(known, "action", terms)[()]
-        out += [("gender", term, fit.n, *rest) for term, *rest in coef_rows(fit, cov)[1:]]
+        out += [("gender", term.split("=", 1)[1], fit.n, *rest) for term, *rest in coef_rows(fit, cov)[1:]]
     rows.unpersist()
     return log.sparkSession.createDataFrame(
         out, "predictor string, level string, n long, estimate double, std_error double, z double, p double")
