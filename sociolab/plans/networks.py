@@ -7,8 +7,7 @@ aggregates keyed by session:
 * degree and density from edge and vertex counts;
 * transitivity from wedges, enumerated only from each edge's lower-degree end
   so hub vertices do not explode the join;
-* diameter by breadth-first frontiers from every vertex, one join per hop,
-  with lineage cut by checkpoints;
+* diameter from bounds that a few joint breadth-first searches give;
 * eigenvector centrality by power iteration on ``A + I``, several steps per
   Spark job, rescaled and checked for convergence between blocks.
 """
@@ -18,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sociolab.operators.distances import diameters
 from sociolab.operators.events import pivot_events
 from sociolab.operators.memo import per_log
 from sociolab.session import ensure_checkpoint_dir
@@ -84,42 +84,6 @@ def triangles(edges: DataFrame, deg: DataFrame) -> DataFrame:
     return closed.groupBy("session").agg(F.count(F.lit(1)).alias("triangles"))
 
 
-def diameters(edges: DataFrame, checkpoint_every: int = 3) -> DataFrame:
-    """Largest finite shortest-path length per session, by frontier expansion from every vertex."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    adj = _ends(edges).cache()
-    steps = adj.select("session", F.col("u").alias("dst"), F.col("v").alias("nbr"))
-    verts = adj.select("session", F.col("u").alias("src")).distinct()
-    visited = verts.select("session", "src", F.col("src").alias("dst"))
-    frontier = visited
-    best = verts.select("session", F.lit(0).alias("hops")).distinct()
-    hop = 0
-    held = []
-    while True:
-        hop += 1
-        nxt = (frontier.join(steps, ["session", "dst"]).select("session", "src", F.col("nbr").alias("dst")).distinct()
-               .join(visited, ["session", "src", "dst"], "left_anti"))
-        if hop % checkpoint_every == 0:
-            nxt = nxt.checkpoint()
-        else:
-            nxt = nxt.cache()
-            held.append(nxt)
-        if nxt.isEmpty():
-            break
-        best = best.unionByName(nxt.select("session", F.lit(hop).alias("hops")).distinct())
-        visited = visited.unionByName(nxt)
-        if hop % checkpoint_every == 0:
-            visited = visited.checkpoint()
-            best = best.groupBy("session").agg(F.max("hops").alias("hops")).checkpoint()
-        frontier = nxt
-    result = best.groupBy("session").agg(F.max("hops").cast("int").alias("diameter")).checkpoint()
-    adj.unpersist()
-    for df in held:
-        df.unpersist()
-    return result
-
-
 def assortativity(edges: DataFrame, deg: DataFrame) -> DataFrame:
     """Pearson correlation of endpoint degrees over both orientations of every edge."""
     d = deg.select("session", "pid", F.col("degree").cast("double").alias("k"))
@@ -150,7 +114,7 @@ def network_summary(log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), (F.sum("degree") / 2).cast("long").alias("m"),
         F.sum(F.col("degree") * (F.col("degree") - 1) / 2).alias("triples"))
     tri = triangles(edges, deg)
-    dia = diameters(edges)
+    dia = diameters(edges.withColumnRenamed("session", "graph")).withColumnRenamed("graph", "session")
     asr = assortativity(edges, deg)
     out = (base.join(counts, "session", "left").join(tri, "session", "left").join(dia, "session", "left")
            .join(asr, "session", "left"))
