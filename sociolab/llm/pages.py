@@ -9,6 +9,7 @@ What the page marks as its article is then taken if it holds most of the text le
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -35,14 +36,17 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 DROPPED = frozenset("head title script style noscript template nav footer aside button select textarea iframe object svg canvas "
                     "menu dialog audio video".split())
 # Names in an element's class, id or role that mark it as no part of the article; they count only as whole names.
-COMMENTS = frozenset("comment comments comment-list comments-area comments-section disqus disqus-thread respond".split())
-MARKS = COMMENTS | frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs consent cookie cookies cookie-banner "
-                             "cookie-consent cookie-notice footer site-footer menu main-menu nav-menu nav main-nav site-nav navbar navigation "
-                             "newsletter newsletter-signup notice popup promo related related-posts share share-buttons sharing sidebar "
-                             "social social-share sponsored subscribe widget".split())
+# Reader comments: "comment", "comments" and longer names that start so, but for those that tell whether comments are allowed.
+COMMENT = re.compile(r"comments?(?!-(?:open|closed|enabled|disabled|allowed|on|off)$)(?:-.*)?|disqus(?:-.*)?|respond")
+# Never the article, even where nothing else is on the page.
+NEVER = frozenset("ad ads advert advertisement adverts breadcrumb breadcrumbs consent cookie cookies cookie-banner cookie-consent cookie-notice "
+                  "footer site-footer menu main-menu nav-menu nav main-nav site-nav navbar navigation newsletter newsletter-signup notice popup "
+                  "related related-posts share share-buttons sharing social social-share sponsored subscribe".split())
+# Sites also use these around the article.
+MAYBE = frozenset("banner promo sidebar widget".split())
 # These hold the article, whatever their names say about the rest of the page.
 HOLDERS = frozenset("html body main article".split())
-# If less than this share of the text is outside marked elements, they are the page's content and stay.
+# If less than this share of the text is outside elements that may be the article, they are the page's content and stay.
 MIN_REST_PERCENT = 5
 # Beside an article or main element, a marked one counts as the article only above this length and ten times the other's.
 ADVERT_CHARS = 200
@@ -52,10 +56,15 @@ SIBLINGS = frozenset("li dt dd tr td th option p".split())
 
 
 class Element:
-    __slots__ = ("tag", "names", "children", "inside", "size")
-
-    def __init__(self, tag: str, names: frozenset[str] = frozenset(), inside: bool = False):
-        self.tag, self.names, self.children = tag, names, []
+    __slots__ = ("tag", "comment", "never", "maybe", "children", "inside", "size")
+
+    def __init__(self, tag: str, names: Iterable[str] = (), inside: bool = False):
+        self.tag, self.children = tag, []
+        # an article or main element holds an article, but each reader comment may be an article element too
+        single = [n for n in names if tag not in HOLDERS or (tag == "article" and not n.startswith("comments"))]
+        self.comment = any(COMMENT.fullmatch(n) for n in single)
+        self.never = tag not in HOLDERS and not NEVER.isdisjoint(single)
+        self.maybe = tag not in HOLDERS and (tag == "form" or (tag == "header" and not inside) or not MAYBE.isdisjoint(single))
         self.inside = inside  # within an article or main element
         self.size = 0
 
@@ -79,7 +88,7 @@ class PageParser(HTMLParser):
                     break
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower().replace("_", "-")
         parent = self.open[-1]
-        element = Element(tag, MARKS.intersection(names.split()), parent.inside or parent.tag in ("article", "main"))
+        element = Element(tag, names.split(), parent.inside or parent.tag in ("article", "main"))
         if tag in DROPPED:
             parent.children.append("" if tag in ("script", "style", "template") else " ")
         else:
@@ -139,20 +148,33 @@ def wrappers(root: Element) -> set[int]:
 
 
 def remove_marked(root: Element) -> None:
-    """Delete forms, page headers and elements marked as no part of the article.
+    """Delete comments, adverts, notices, forms, page headers and other elements marked as no part of the article.
 
-    One that holds most of the page's text wraps the article and stays, unless the article
-    is beside it or it has the comments, which may be longer than the article.
+    Comments always go, however long they are.  What else is never the article goes too,
+    unless it wraps an article element that holds most of the page's text.  A form or
+    another element that may be the article goes unless it holds most of the text and no
+    article is beside it.
     """
     measure(root)
+    stack = [root]
+    while stack:
+        parent = stack.pop()
+        for i, c in enumerate(parent.children):
+            if isinstance(c, str):
+                continue
+            if c.comment or (c.never and not any(2 * e.size > root.size for tag in ("article", "main") for e in outermost(c, tag) if not e.comment)):
+                parent.children[i] = " "
+            else:
+                stack.append(c)
+    measure(root)
     found, lost, stack, wraps = [], 0, [root], None
     while stack:
         parent = stack.pop()
         for i, c in enumerate(parent.children):
             if isinstance(c, str):
                 continue
-            marked = c.tag not in HOLDERS and (c.names or c.tag == "form" or (c.tag == "header" and not c.inside))
-            if marked and 2 * c.size > root.size and COMMENTS.isdisjoint(c.names):
+            marked = c.maybe
+            if marked and 2 * c.size > root.size:
                 wraps = wrappers(root) if wraps is None else wraps
                 marked = id(c) not in wraps
             if marked:

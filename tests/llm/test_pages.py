@@ -45,8 +45,26 @@ def test_names_and_forms_around_the_article_keep_it():
     advert = '<div class="ad">An advert that is longer than the article</div>'
     assert main_text(parse_page(f"{advert}<article>Short news</article>")) == "Short news"
     assert main_text(parse_page(f'<article>{story}</article><div class="sidebar">{"<p>Other news of today</p>" * 9}</div>')) == told
-    posts = '<div class="comment"><p>One of many posts</p></div>' * 3
-    assert main_text(parse_page(posts)) == " ".join(["One of many posts"] * 3)
+
+
+def test_long_comment_threads_go():
+    story = "A short story of forty-nine characters, no more."
+    comments = "".join(f"<p>Comment {i}: I have a lot to say about this matter</p>" for i in range(400))
+    for name in ("comment-section", "comments", "comments_area", "comment-list", "disqus_thread"):
+        thread = f'<section class="{name}">{comments}</section>'
+        for page in (f"<article><p>{story}</p>{thread}</article>", f"<article><p>{story}</p></article>{thread}", f"<main><p>{story}</p>{thread}</main>",
+                     f"<div><p>{story}</p></div>{thread}"):
+            assert main_text(parse_page(page)) == story
+    posts = "".join(f'<article class="comment"><p>Comment {i} is an article element</p></article>' for i in range(50))
+    assert main_text(parse_page(f'<article class="post comments-open"><p>{story}</p></article>{posts}')) == story
+
+
+def test_pages_without_an_article_are_empty():
+    for page in ('<div class="cookie-banner">We use cookies on this site. <button>Accept</button></div>', '<div class="comment"><p>One of many posts</p></div>' * 3,
+                 '<div class="menu"><a>News</a> <a>Sport</a></div><div id="footer">All rights reserved</div>', '<div class="ad">Buy this now</div>'):
+        assert main_text(parse_page(page)) == ""
+    # a whole page put inside a notice is still there
+    assert main_text(parse_page('<div class="consent"><p>Accept?</p><article>The story is here, all of it</article></div>')) == "The story is here, all of it"
 
 
 def test_story_beside_teasers_marked_as_articles():
