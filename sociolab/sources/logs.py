@@ -54,22 +54,41 @@ def typed_log(log: DataFrame) -> DataFrame:
     return good, bad
 
 
+# Columns of a game server's export, in the order of its header.
+EXPORT_SCHEMA = "id string, event string, datetime string, `data name` string, `data value` string"
+
+
 def read_event_logs(spark: SparkSession, folder: str, pattern: str = "e*[0-9].csv", recursive: bool = True) -> DataFrame:
     """Game-server CSV exports in ``folder`` (one file per session) as one long log table.
 
-    Headers are normalised to snake case (``data name`` becomes
-    ``data_name``) and each row carries its file's path as ``log_file``,
-    relative to ``folder``, so sessions and games derive from it as for the
-    Parquet log.  Only files matching ``pattern`` are read.
+    Values keep their text, with separators, quotes, line breaks and outer white space; an
+    empty one is null.  (Where a file's own lines end in CR LF, such breaks within values
+    become LF.)  Each row carries its file's path relative to ``folder`` as
+    ``log_file``, so sessions and games derive from it as for the Parquet log.  Only files
+    matching ``pattern`` are read, and a file with another header fails the job.  As values
+    may hold line breaks, each file is read by one task.
+    """
+    raw = (spark.read.schema(EXPORT_SCHEMA).option("header", True).option("enforceSchema", False).option("escape", '"').option("multiLine", True)
+           .option("pathGlobFilter", pattern).option("recursiveFileLookup", recursive).csv(folder))
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    # the part of the path that follows the folder, whatever the scheme in front of it
+    below = folder.split("://")[-1].removeprefix("file:").rstrip("/") + "/"
+    return raw.select(F.substr(path, F.locate(below, path) + len(below)).alias("log_file"), F.col("id").try_cast("long").alias("id"), "event", "datetime",
+                      F.nullif("data name", F.lit("")).alias("data_name"), F.nullif("data value", F.lit("")).alias("data_value"))
+
+
+def import_log_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Events of all session exports in a folder, with session, game and date from names such as ``e1_2017-07-01_000001.csv``.
+
+    Game and date are null where the name has no such number or date.  Repeated rows stay.
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("pathGlobFilter", pattern)
-           .option("recursiveFileLookup", recursive).csv(folder))
-    renamed = raw.select(*[F.col(f"`{c}`").alias(c.strip().lower().replace(" ", "_").replace(".", "_")) for c in raw.columns],
-                         F.col("_metadata.file_path").alias("_path"))
-    base = folder.rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("_path"), r"^.*?" + base.replace(".", r"\.").lstrip("/"), "")
-    out = renamed.withColumn("log_file", rel).withColumn("id", F.col("id").try_cast("long"))
-    return out.select(*LOG_COLUMNS)
+    session = F.regexp_replace(F.substring_index("log_file", "/", -1), r"\.csv$", "")
+    parts = F.split(session, "_")
+    day = F.get(parts, F.lit(1))
+    return read_event_logs(spark, folder).select(
+        session.alias("session"), F.regexp_replace(parts[0], "^e", "").try_cast("int").alias("game"),
+        F.when(day.rlike(r"^\d{4}-\d{2}-\d{2}$"), day.try_cast("date")).alias("exp_date"),
+        F.col("id").alias("event_id"), "event", "datetime", "data_name", "data_value")
 
 
 def arm_of(path="log_file") -> F.Column:
