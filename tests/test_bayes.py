@@ -89,10 +89,11 @@ def test_reports_work_with_few_sessions(spark, sf0001):
     draws = bayes.run_bayes_logit(spark, sf0001)
     assert draws.where("value IS NULL OR isnan(value)").count() == 0
     summary = bayes.run_posterior_summary(spark, sf0001).collect()
-    assert {r["model"] for r in summary} <= set(bayes.GAME1_MODELS) and summary
+    found = {r["model"] for r in summary}
+    assert found <= {*bayes.GAME1_MODELS, *bayes.GAME2_MODELS} and found & set(bayes.GAME1_MODELS) and found & set(bayes.GAME2_MODELS)
     # terms without variation are named and keep their prior
     for r in summary:
         assert r["ess"] > 200
-        if not r["varies"]:
+        if r["varies"] is False:
             assert r["mean"] == pytest.approx(r["location"], abs=r["scale"] / 2)
-    assert bayes.run_prior_coverage(spark, sf0001).where("coverage_pct BETWEEN 0 AND 100").count() == len(summary)
+    assert bayes.run_prior_coverage(spark, sf0001).where("coverage_pct BETWEEN 0 AND 100").count() == sum(r["term"] != "sigma" for r in summary)
