@@ -166,10 +166,18 @@ def rewire_table(log: DataFrame, crosswalk: DataFrame) -> DataFrame:
                       ingroup.alias("ingroup"), "condition", "biased", "identities", "empanel_id")
 
 
-def final_round_state(log: DataFrame) -> DataFrame:
-    """Each player's group in the session's last round and that round's cooperation rate."""
+def final_round_state(log: DataFrame, scope: str = "session") -> DataFrame:
+    """Each player's group in the session's last round and that round's cooperation rate.
+
+    With ``scope='global'`` the last round is that of the longest session, and sessions
+    that did not reach it are left out.
+    """
+    if scope not in ("session", "global"):
+        raise ValueError("scope must be 'session' or 'global'")
     dec = cooperation_decisions(log, require_outcome=False)
     last = dec.groupBy("session").agg(F.max("round_value").alias("_last"))
+    if scope == "global":
+        last = last.where(F.col("_last") == F.lit(last.agg(F.max("_last")).first()[0]))
     coop = (dec.join(last, "session").filter(F.col("round_value") == F.col("_last"))
             .groupBy("session").agg(F.avg("cooperation").alias("final_coop")))
     hist = group_history(log).join(last, "session")

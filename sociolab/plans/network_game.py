@@ -323,15 +323,38 @@ aggregate(filter(evs, e -> e.round <= r), named_struct('present', initial, 'tall
 """
 
 
+def mutual_snapshots(log: DataFrame) -> DataFrame:
+    """Ties after each round, made when both players want them and broken when one does.
+
+    A pair keeps the state of its latest round with such an outcome, or its starting one.
+    """
+    rs = rewiring_sessions(log)
+    changes = (resolve_rewiring(log).where("outcome <> 0").join(rs, "session")
+               .groupBy("session", F.least("playerid", "alterid").alias("a"), F.greatest("playerid", "alterid").alias("b"), "round")
+               .agg((F.max("outcome") > 0).alias("present")))
+    start = initial_edges(log).join(rs, "session").select("session", "a", "b", F.lit(0).cast(changes.schema["round"].dataType).alias("round"), F.lit(True).alias("present"))
+    later = F.lead("round").over(Window.partitionBy("session", "a", "b").orderBy("round"))
+    spans = (changes.unionByName(start).withColumn("_next", later).join(last_rounds(log), "session")
+             .select("session", "a", "b", "present", F.greatest("round", F.lit(1)).alias("lo"), F.coalesce(F.col("_next") - 1, F.col("last_round")).alias("hi"))
+             .where("present AND lo <= hi"))
+    return spans.select("session", F.explode(F.sequence(F.col("lo").cast("int"), F.col("hi").cast("int"))).alias("round"), "a", "b")
+
+
 @per_log
-def edge_snapshots(log: DataFrame) -> DataFrame:
+def edge_snapshots(log: DataFrame, rule: str = "tally") -> DataFrame:
     """Ties present after each round of every rewiring session.
 
+    With ``rule='tally'`` one player's offer makes a tie, and offers to keep or break it are
+    added up; with ``'mutual'`` see :func:`mutual_snapshots`.
     Pairs are independent, so each pair's short event history is gathered and
     folded on its own; the state after round r applies every event of rounds
     up to r in id order.  Rows span rounds 1 to the session's last offer or
     decision round.
     """
+    if rule == "mutual":
+        return mutual_snapshots(log)
+    if rule != "tally":
+        raise ValueError("rule must be 'tally' or 'mutual'")
     rs = rewiring_sessions(log)
     init = initial_edges(log).join(rs, "session").withColumn("initial", F.lit(True))
     off = offers(log).join(rs, "session")
