@@ -12,10 +12,12 @@ are streamed: outside them no match of two words exists.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,6 +160,17 @@ class SuffixAutomaton:
         return result
 
 
+_latest: dict[str, SuffixAutomaton] = {}
+
+
+def built_automaton(name: str, items: Broadcast, window: int) -> SuffixAutomaton:
+    """The automaton of a block of items, built once per worker process; only the latest is kept."""
+    if name not in _latest:
+        _latest.clear()
+        _latest[name] = SuffixAutomaton(items.value, window)
+    return _latest[name]
+
+
 def _blocks(benchmark: DataFrame, item: str, text: str, limit: int) -> Iterator[list[tuple[str, str]]]:
     """The items in blocks of bounded size; the whole benchmark is never held at once."""
     block, size = [], 0
@@ -188,8 +201,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     for i, block in enumerate(_blocks(benchmark, item, item_text, block_bytes)):
         shared = documents.sparkSession.sparkContext.broadcast(block)
 
-        def make(shared=shared):
-            automaton = SuffixAutomaton(shared.value, window)
+        def make(shared=shared, name=uuid.uuid4().hex):
+            automaton = built_automaton(name, shared, window)
 
             def search(texts):
                 found = automaton.search(texts)

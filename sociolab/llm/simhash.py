@@ -232,11 +232,14 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
                          key: str = "doc_id", text: str = "text") -> DataFrame:
     """Keep the document with the smallest key of each group; its repeated rows count as one document.
 
-    Rows without a key stay, as they can't be told apart.
+    Different texts under one key are different documents: each stays unless its own
+    group has a smaller one.  Rows without a key stay, as they can't be told apart.
     """
-    groups = near_duplicates(documents, shingle_words, distance, key, text)
-    kept = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    with_key = documents.where(F.col(key).isNotNull()).join(kept, key, "left_semi").dropDuplicates([key])
+    name = F.when(F.col(key).isNotNull(), F.struct(F.col(key), F.xxhash64(text)))
+    rows = documents.select(F.struct(*documents.columns).alias("_row"), name.alias("_name"), F.col(text).alias("_text"))
+    groups = near_duplicates(rows, shingle_words, distance, "_name", "_text")
+    kept = groups.where("_name = component_id").select("_name").distinct()
+    with_key = rows.select("_row", "_name").join(kept, "_name", "left_semi").dropDuplicates(["_name"]).select("_row.*")
     return with_key.unionByName(documents.where(F.col(key).isNull()))
 
 

@@ -88,3 +88,10 @@ def test_groups_of_odd_rows(spark):
     assert near_duplicates(frame.limit(0)).count() == 0
     n, together = count_agreement(spark.createDataFrame([(3,), (1,)], "fingerprint long"))
     assert n == 2 and together[0, 0] == 2 and together[0, 1] == 1
+
+
+def test_different_texts_under_one_key_are_judged_apart(spark):
+    one, other, third = (" ".join(f"{c}{i}" for i in range(300)) for c in "xyz")
+    rows = [(1, one), (2, one), (2, other), (2, other), (5, third), (5, one + " end"), (6, third), (7, other)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == [(1, one), (2, other), (5, third)]
