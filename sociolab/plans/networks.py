@@ -8,8 +8,7 @@ aggregates keyed by session:
 * transitivity from wedges, enumerated only from each edge's lower-degree end
   so hub vertices do not explode the join;
 * diameter from bounds that a few joint breadth-first searches give;
-* eigenvector centrality by power iteration on ``A + I``, several steps per
-  Spark job, rescaled and checked for convergence between blocks.
+* eigenvector centrality by joint subspace iteration of all networks.
 """
 
 from __future__ import annotations
@@ -17,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sociolab.operators.centrality import leading_vectors
 from sociolab.operators.distances import diameters
 from sociolab.operators.events import pivot_events
 from sociolab.operators.memo import per_log
-from sociolab.session import ensure_checkpoint_dir
 from sociolab.sources.logs import game_rows, read_log
 
 GAME = 2
@@ -128,102 +127,21 @@ def network_summary(log: DataFrame) -> DataFrame:
                       trans.alias("transitivity"), diameter.alias("diameter"), "assortativity")
 
 
-# Sessions up to this many vertices are solved exactly in one task each.
-SMALL_GRAPH = 2000
+def eigenvector_centrality(edges: DataFrame, verts: DataFrame, scope: str = "session") -> DataFrame:
+    """Leading eigenvector of each session's final network, scaled to a maximum of 1.
 
-
-def _small_graph_centrality(pdf):
-    """Limit of the (A + I) power iteration for one session's graph, by eigendecomposition.
-
-    The iteration from all ones converges to the projection of the ones
-    vector on the eigenspace of the largest eigenvalue, rescaled to a
-    maximum of 1; a graph without edges keeps all ones.
-    """
-    import numpy as np
-    import pandas as pd
-
-    verts = pdf[pdf["kind"] == "v"]["a"].tolist()
-    index = {p: i for i, p in enumerate(verts)}
-    n = len(verts)
-    adj = np.zeros((n, n))
-    e = pdf[pdf["kind"] == "e"]
-    for a, b in zip(e["a"], e["b"]):
-        adj[index[a], index[b]] = adj[index[b], index[a]] = 1.0
-    vals, vecs = np.linalg.eigh(adj)
-    top = vals.max() if n else 0.0
-    basis = vecs[:, vals >= top - 1e-9 * max(1.0, abs(top))]
-    x = basis @ (basis.T @ np.ones(n))
-    x = np.abs(x) / np.abs(x).max() if n and np.abs(x).max() > 0 else np.ones(n)
-    x[np.abs(x) < 1e-12] = 0.0
-    return pd.DataFrame({"session": [pdf["session"].iloc[0]] * n, "pid": verts, "centrality": x})
-
-
-def eigenvector_centrality(edges: DataFrame, verts: DataFrame, scope: str = "session",
-                           small_graph: int = SMALL_GRAPH, **iteration) -> DataFrame:
-    """Leading eigenvector of each session's adjacency, scaled to a maximum of 1.
-
-    Sessions with at most ``small_graph`` vertices are solved exactly in one
-    task each (their edge list is bounded by the vertex count); larger
-    sessions, or ``scope='global'``, use distributed power iteration.
+    ``scope='global'`` treats all sessions as one graph.  Sessions without edges give 1 for every player.
     """
-    if scope == "global":
-        return power_centrality(edges, verts, scope, **iteration)
-    sizes = verts.groupBy("session").agg(F.count(F.lit(1)).alias("_n"))
-    small = sizes.filter(F.col("_n") <= small_graph).select("session")
-    large = sizes.filter(F.col("_n") > small_graph).select("session")
-    parts = (verts.join(small, "session", "left_semi").select("session", F.lit("v").alias("kind"), F.col("pid").alias("a"),
-                                                              F.lit(None).cast("string").alias("b"))
-             .unionByName(edges.join(small, "session", "left_semi").select("session", F.lit("e").alias("kind"), "a", "b")))
-    exact = parts.groupBy("session").applyInPandas(_small_graph_centrality, "session string, pid string, centrality double")
-    if not large.head(1):
-        return exact
-    big = power_centrality(edges.join(large, "session", "left_semi"), verts.join(large, "session", "left_semi"), **iteration)
-    return exact.unionByName(big)
-
-
-def power_centrality(edges: DataFrame, verts: DataFrame, scope: str = "session",
-                           tol: float = 1e-9, steps_per_block: int = 8, max_blocks: int = 300) -> DataFrame:
-    """Leading eigenvector of each session's adjacency, scaled to a maximum of 1.
-
-    Power iteration on ``A + I`` from all ones.  ``scope='global'`` treats all
-    sessions as one graph.  Sessions without edges give 1 for every vertex.
-    """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    if scope == "global":
-        edges = edges.withColumn("_orig", F.col("session")).withColumn("session", F.lit("*"))
-        verts = verts.select(F.lit("*").alias("session"), F.concat_ws("\u0001", "session", "pid").alias("pid"))
-        edges = edges.select("session", F.concat_ws("\u0001", "_orig", "a").alias("a"),
-                             F.concat_ws("\u0001", "_orig", "b").alias("b"))
-    elif scope != "session":
+    if scope not in ("session", "global"):
         raise ValueError("scope must be 'session' or 'global'")
-    # A + I as a link table: every neighbour plus a self loop per vertex, so one
-    # join and one sum give a full multiplication step
-    links = _ends(edges).select("session", F.col("u").alias("pid"), F.col("v").alias("nbr")).unionByName(
-        verts.select("session", "pid", F.col("pid").alias("nbr"))).cache()
-    x = verts.select("session", "pid", F.lit(1.0).alias("x")).checkpoint()
-    for _ in range(max_blocks):
-        y = x
-        for _ in range(steps_per_block):
-            y = (y.join(links, ["session", "pid"])
-                 .groupBy("session", F.col("nbr").alias("pid")).agg(F.sum("x").alias("x")))
-        top = y.groupBy("session").agg(F.max("x").alias("_top"))
-        y = y.join(top, "session").select("session", "pid", (F.col("x") / F.col("_top")).alias("x")).checkpoint()
-        change = y.join(x.withColumnRenamed("x", "_old"), ["session", "pid"]).agg(
-            F.max(F.abs(F.col("x") - F.col("_old")))).first()[0]
-        x = y
-        if change is None or change < tol:
-            break
-    else:
-        raise RuntimeError(f"centrality still changes by {change} after {max_blocks * steps_per_block} steps")
-    links.unpersist()
-    has_edges = edges.select("session").distinct().withColumn("_e", F.lit(True))
-    out = x.join(has_edges, "session", "left").withColumn(
-        "centrality", F.when(F.col("_e").isNull(), F.lit(1.0)).otherwise(F.col("x")))
-    if scope == "global":
-        out = out.select(F.split(F.col("pid"), "\u0001").getItem(0).alias("session"),
-                         F.split(F.col("pid"), "\u0001").getItem(1).alias("pid"), "centrality")
-    return out.select("session", "pid", "centrality")
+    graph = F.col("session") if scope == "session" else F.lit("all")
+
+    def vertex(name):
+        return F.struct("session", F.col(name).alias("pid"))
+
+    found = leading_vectors(edges.select(graph.alias("graph"), vertex("a").alias("a"), vertex("b").alias("b")),
+                            verts.select(graph.alias("graph"), vertex("pid").alias("v")))
+    return found.select("v.session", "v.pid", "centrality")
 
 
 def run_final_edges(spark, data_dir):

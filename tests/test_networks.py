@@ -109,17 +109,3 @@ def test_triangle_with_pendant(spark):
     assert row.density == pytest.approx(2 / 3)
     assert row.transitivity == pytest.approx(0.6)
     assert row.diameter == 2
-
-
-def test_power_iteration_matches_exact_solution(spark):
-    # a made-up session: a triangle with a pendant, a separate pair and an isolated player
-    edges = spark.createDataFrame([("s", "1", "2"), ("s", "2", "3"), ("s", "1", "3"), ("s", "3", "4"), ("s", "5", "6"),
-                                   ("t", "1", "2")], "session string, a string, b string")
-    verts = spark.createDataFrame([("s", p) for p in "1234567"] + [("t", "1"), ("t", "2"), ("u", "9")],
-                                  "session string, pid string")
-    exact = {(r.session, r.pid): r.centrality for r in nw.eigenvector_centrality(edges, verts).collect()}
-    iterated = {(r.session, r.pid): r.centrality for r in nw.eigenvector_centrality(edges, verts, small_graph=0).collect()}
-    assert exact.keys() == iterated.keys() and len(exact) == 10
-    for key, value in exact.items():
-        assert iterated[key] == pytest.approx(value, abs=1e-6)
-    assert exact[("s", "7")] == 0.0 and exact[("u", "9")] == 1.0 and exact[("t", "1")] == pytest.approx(1.0)
