@@ -97,3 +97,17 @@ def test_reports_work_with_few_sessions(spark, sf0001):
         if r["varies"] is False:
             assert r["mean"] == pytest.approx(r["location"], abs=r["scale"] / 2)
     assert bayes.run_prior_coverage(spark, sf0001).where("coverage_pct BETWEEN 0 AND 100").count() == sum(r["term"] != "sigma" for r in summary)
+
+
+def test_groups_that_agree_are_evaluated_once(spark):
+    # made-up players: the order of their successes differs, their number and the rounds played do not
+    rows = [(f"{copy}-{g}", r, int((r + g + copy) % 6 < g)) for copy in range(40) for g in range(6) for r in range(1, 7)]
+    df = spark.createDataFrame(rows, "pid string, round int, action int")
+    x = {"intercept": F.lit(1.0), "round": F.col("round")}
+    merged = collapse_groups(df, "action", x, "pid").cache()
+    assert merged.count() == 6 and merged.agg(F.sum("_w")).first()[0] == 240
+    theta = np.array([0.4, -0.2, 0.1])
+    alone = sum(marginal_loglik(collapse_groups(df.where(F.col("pid").startswith(f"{copy}-")), "action", x, "pid"), theta, 2, nodes=5)[0] for copy in range(3))
+    some = df.where(F.substring_index("pid", "-", 1).isin("0", "1", "2"))
+    assert marginal_loglik(collapse_groups(some, "action", x, "pid"), theta, 2, nodes=5)[0] == pytest.approx(alone, rel=1e-12)
+    merged.unpersist()
