@@ -182,13 +182,14 @@ def drop_metadata_rows(df: DataFrame, file_col: str, order: str, columns: list[s
 
     The marker row is located per file with a ``min`` over the order column;
     files without one keep all their rows except the first (the header copy
-    of partial exports).
+    of partial exports).  The positions, one row per file, are sent to all tasks, so that
+    the rows of a large file stay spread over them.
     """
     cols = columns or [c for c in df.columns if c not in (file_col, order)]
     is_marker = reduce(lambda a, b: a & b, [F.coalesce(F.col(c).cast("string").startswith("{"), F.lit(False)) for c in cols])
     marks = df.groupBy(file_col).agg(F.min(F.when(is_marker, F.col(order))).alias("_mark"),
                                      F.min(order).alias("_first"))
-    j = df.join(marks, file_col)
+    j = df.join(F.broadcast(marks), file_col)
     keep = F.when(F.col("_mark").isNotNull(), F.col(order) > F.col("_mark")).otherwise(F.col(order) > F.col("_first"))
     return j.filter(keep).drop("_mark", "_first")
 

@@ -46,6 +46,13 @@ def test_drop_metadata_rows(spark):
     df = spark.createDataFrame(rows, "file string, pos int, q1 string, q2 string")
     got = sorted((row.file, row.pos) for row in r.drop_metadata_rows(df, "file", "pos").collect())
     assert got == [("f", 2), ("g", 1)]
+    # no task has to take in a whole file, however large the tables are
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert "BroadcastHashJoin" in r.drop_metadata_rows(df, "file", "pos")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
 def test_spss_seconds(spark):
