@@ -131,4 +131,7 @@ def test_posterior_reports_read_the_same_draws(spark, sf001):
     assert len(draws) and {*coverage.prior} == {"weak", "informative"} == {*draws.prior}
     means = draws.groupby(["model", "prior", "term"]).value.mean()
     assert np.allclose(summary["mean"].reindex(means.index), means)
-    assert coverage.draws.sum() == len(draws)
+    # the coverage spans both games; sigma has no location to be compared with
+    group_game = bayes.run_bayes_mixed_logit(spark, sf001).where("term <> 'sigma'").count()
+    assert coverage[coverage.model.isin(draws.model)].draws.sum() == len(draws)
+    assert coverage.draws.sum() == len(draws) + group_game
