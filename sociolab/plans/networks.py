@@ -28,7 +28,7 @@ GAME = 2
 @per_log
 def final_edges(log: DataFrame, game: int = GAME) -> DataFrame:
     """Pairs whose latest connect comes after every disconnect of the pair in the same session."""
-    rows = game_rows(log, game, ["Connected", "Disconnected"]).filter(F.col("data_name").isin("playerId1", "playerId2"))
+    rows = game_rows(log, game, ["Connected", "Disconnected"], ["playerId1", "playerId2"])
     ev = pivot_events(rows, ["playerId1", "playerId2"], {"playerId1": "p1", "playerId2": "p2"})
     ev = ev.filter(F.col("p1").isNotNull() & F.col("p2").isNotNull() & (F.col("p1") != F.col("p2")))
     pairs = ev.groupBy("session", F.least("p1", "p2").alias("a"), F.greatest("p1", "p2").alias("b")).agg(

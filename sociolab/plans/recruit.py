@@ -159,7 +159,7 @@ def participation_report(log: DataFrame) -> DataFrame:
     fs1 = (game_rows(log, 1, ["FinalScore"]).groupBy("session").agg(F.count_distinct("data_name").alias("_finishers")))
     fs2 = (game_rows(log, 2, ["FinalScore"]).filter((F.col("data_name") == "pid") & F.col("data_value").isNotNull())
            .groupBy("session").agg(F.count_distinct("data_value").alias("_finishers")))
-    r2 = (pivot_events(game_rows(log, 1, ["cooperationEvent"]).filter(F.col("data_name") == "round"), ["round"])
+    r2 = (pivot_events(game_rows(log, 1, ["cooperationEvent"], ["round"]), ["round"])
           .filter(whole_number("round") == 2).select("session").distinct().withColumn("_r2", F.lit(True)))
     # here the start parameter alone decides, whatever a session is called
     by_k = F.lit("Other")
