@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sociolab.operators.memo import stored
 from sociolab.plans import bayes, models, network_game
 from sociolab.sources.logs import read_log
 from sociolab.sources.tables import read_table
@@ -52,10 +53,11 @@ def _logit_rows(df: DataFrame, y: str, terms: list[str], cluster_sets, signs):
 
 
 def hypothesis_report(log: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    rs = models.rank_sum(network_game.degree_variance(log), "var_degree", "condition", "Fluid")
-    coop = network_game.cooperation_table(log, crosswalk).cache()
-    rew = (network_game.rewire_table(log, crosswalk).filter(F.col("previouslytie") == 1)
-           .withColumn("pid", F.col("playerid")).withColumn("CC", F.col("CC").cast("double"))).cache()
+    with stored(log, *network_game.SHARED):
+        rs = models.rank_sum(network_game.degree_variance(log), "var_degree", "condition", "Fluid")
+        tables = bayes.game1_tables(log, crosswalk)
+    coop = tables["cooperation"]
+    rew = tables["rewire"].withColumn("pid", F.col("playerid")).withColumn("CC", F.col("CC").cast("double"))
     two_way, signs = models.TWO_WAY, models.TWO_WAY_SIGNS
     specs = {
         "4.1.1": (coop.filter(F.col("condition") == "Static"), "action", ["round"], two_way, signs),
@@ -70,8 +72,8 @@ def hypothesis_report(log: DataFrame, crosswalk: DataFrame) -> DataFrame:
     with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
         futures = {h: pool.submit(_logit_rows, *spec) for h, spec in specs.items()}
         results = {h: f.result() for h, f in futures.items()}
-    coop.unpersist()
-    rew.unpersist()
+    for t in tables.values():
+        t.unpersist()
     results["4.2.1"] = [("W", rs["w"], None, rs["w"], rs["p"], (rs["n1"] or 0) + (rs["n2"] or 0))]
     rows = []
     alpha1 = ALPHA / len(GAME1_HYPOTHESES)
