@@ -36,3 +36,20 @@ def test_games_and_sessions_of_paths(spark):
     assert {r[0]: (r[1], r[2]) for r in rows} == paths
     log = spark.createDataFrame([(p, 1, "e", "d", k, "v") for p in paths for k in "ab"], "log_file string, id long, event string, datetime string, data_name string, data_value string")
     assert {r.log_file for r in game_rows(log, [2, 12], ["e"], ["a"]).where(F.col("data_name") == "a").collect()} == {"logs/Overflow12/x.csv", "/Experiment02/y.txt"}
+
+
+def test_models_store_only_what_they_read(spark, sf0001):
+    from sociolab.plans import bayes
+    from sociolab.sources.logs import read_log
+    from sociolab.sources.tables import read_table
+
+    tables = bayes.game1_tables(read_log(spark, sf0001), read_table(spark, sf0001, "crosswalk"))
+    assert set(tables["cooperation"].columns) == {"session", "pid", "round", "action", "num_neighbors", "condition", "fluid_dummy"}
+    assert set(tables["rewire"].columns) == {"session", "playerid", "break_tie", "state", "CC"}
+    for table in tables.values():
+        table.unpersist()
+    # group sizes and earlier decisions are not computed for a reader of neither
+    log = log_frame(spark, event_rows("Experiment1/e1_a.csv", [(1, "cooperationEvent", {"pid": "p", "round": "1", "action": "cooperate"})]))
+    panel = network_game.decision_panel(log)
+    assert "Join" not in panel.select("session", "pid", "round", "action")._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.group_size, r.previous_decision) for r in panel.collect()] == [(1, None)]
